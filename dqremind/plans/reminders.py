@@ -15,6 +15,8 @@ rule, so one person may receive several messages in a run.
 from __future__ import annotations
 
 import datetime as _dt
+import os
+import uuid
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -30,6 +32,7 @@ from dqremind.operators import roster as ros
 from dqremind.operators import rules as rul
 from dqremind.operators import state as st
 from dqremind.schemas import OUTBOX_COLUMNS, SEND_LOG_COLUMNS, UNDELIVERABLE_COLUMNS
+from dqremind.session import checkpoint_root
 from dqremind.sources.tables import TrackerTables
 
 DEFAULT_SENDER = "dq-reminders@example.org"
@@ -58,10 +61,36 @@ class ReminderRun:
         tables: TrackerTables,
         as_of: str | _dt.datetime,
         messages: MessageSettings | None = None,
+        store: bool = True,
     ) -> None:
         self.t = tables
         self.as_of = as_of
         self.messages = messages or MessageSettings()
+        self.store = store
+        self._scratch: str | None = None
+
+    @property
+    def scratch(self) -> str:
+        """This run's own folder for intermediate tables, below the checkpoint folder."""
+        if self._scratch is None:
+            spark = self.t.projects.sparkSession
+            self._scratch = os.path.join(checkpoint_root(spark), "dq-reminders", "runs", uuid.uuid4().hex)
+        return self._scratch
+
+    def _stored(self, name: str, df: DataFrame) -> DataFrame:
+        """Computes an intermediate table once and continues from the stored copy.
+
+        Each stored step feeds several later steps and outputs. Writing it to
+        the run's folder (shared by all executors) means it is computed once,
+        later plans start from a small leaf with real size statistics (so the
+        planner can broadcast it when it is small), and a lost executor does
+        not force the history aggregation to be redone.
+        """
+        if not self.store:
+            return df
+        path = os.path.join(self.scratch, name)
+        df.write.mode("overwrite").parquet(path)
+        return df.sparkSession.read.schema(df.schema).parquet(path)
 
     # -- shared inputs -------------------------------------------------
     @cached_property
@@ -78,19 +107,23 @@ class ReminderRun:
 
     @cached_property
     def owner_rules(self) -> DataFrame:
-        return rul.normalize_owner_rules(rul.unpack_owner_rules(self.t.project_settings))
+        return self._stored(
+            "owner_rules", rul.normalize_owner_rules(rul.unpack_owner_rules(self.t.project_settings))
+        )
 
     @cached_property
     def group_rules(self) -> DataFrame:
-        return rul.normalize_group_rules(rul.unpack_group_rules(self.t.project_settings))
+        return self._stored(
+            "group_rules", rul.normalize_group_rules(rul.unpack_group_rules(self.t.project_settings))
+        )
 
     @cached_property
     def valid_rules(self) -> DataFrame:
-        return rul.valid_group_rules(self.group_rules, self.t.projects)
+        return self._stored("valid_rules", rul.valid_group_rules(self.group_rules, self.t.projects))
 
     @cached_property
     def last_sent(self) -> DataFrame:
-        return rul.rule_last_sent(self.owner_rules, self.group_rules, self.t.send_log, self.as_of)
+        return self._stored("last_sent", rul.rule_last_sent(self.owner_rules, self.group_rules, self.t.send_log, self.as_of))
 
     @cached_property
     def links(self) -> DataFrame:
@@ -103,7 +136,7 @@ class ReminderRun:
     # -- owner path ----------------------------------------------------
     @cached_property
     def due_owner(self) -> DataFrame:
-        return rul.due_owner_rules(self.owner_rules, self.last_sent, self.t.projects, self.as_of)
+        return self._stored("due_owner", rul.due_owner_rules(self.owner_rules, self.last_sent, self.t.projects, self.as_of))
 
     @cached_property
     def owner_targets(self) -> DataFrame:
@@ -148,7 +181,7 @@ class ReminderRun:
     # -- group path ----------------------------------------------------
     @cached_property
     def due_group(self) -> DataFrame:
-        return rul.due_group_rules(self.valid_rules, self.last_sent, self.as_of)
+        return self._stored("due_group", rul.due_group_rules(self.valid_rules, self.last_sent, self.as_of))
 
     @cached_property
     def due_rules(self) -> DataFrame:
@@ -159,11 +192,11 @@ class ReminderRun:
 
     @cached_property
     def audience(self) -> DataFrame:
-        return aud.rule_audience(self.valid_rules, self.t.group_members)
+        return self._stored("audience", aud.rule_audience(self.valid_rules, self.t.group_members))
 
     @cached_property
     def members(self) -> DataFrame:
-        return aud.member_audience(self.audience, self.roster)
+        return self._stored("members", aud.member_audience(self.audience, self.roster))
 
     @cached_property
     def deliverable(self) -> DataFrame:
@@ -171,7 +204,9 @@ class ReminderRun:
 
     @cached_property
     def awaiting(self) -> DataFrame:
-        return iss.awaiting_response(self.t.resolutions, self.t.statuses, self.t.projects)
+        return self._stored(
+            "awaiting", iss.awaiting_response(self.t.resolutions, self.t.statuses, self.t.projects)
+        )
 
     @cached_property
     def pairs(self) -> DataFrame:
@@ -182,11 +217,13 @@ class ReminderRun:
 
     @cached_property
     def overdue(self) -> DataFrame:
-        return mat.overdue_issues(self.pairs, self.due_group, self.valid_rules, self.as_of)
+        return self._stored(
+            "overdue", mat.overdue_issues(self.pairs, self.due_group, self.valid_rules, self.as_of)
+        )
 
     @cached_property
     def fired(self) -> DataFrame:
-        return mat.fired_rules(self.overdue, self.due_rules, self.audience)
+        return self._stored("fired", mat.fired_rules(self.overdue, self.due_rules, self.audience))
 
     @cached_property
     def issue_details(self) -> DataFrame:
