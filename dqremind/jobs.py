@@ -30,6 +30,7 @@ from dqremind.plans import run as runs
 from dqremind.session import work_folder
 from dqremind.sources import loaders
 from dqremind.sources.tables import load_tables, table_path
+from dqremind.streaming import history as hist
 
 DEFAULT_AS_OF = "2026-07-01 12:30:45"
 DEFAULT_REPLAY_END = "2026-07-02 12:30:45"
@@ -351,3 +352,70 @@ def load_project_settings(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def load_send_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return _load(spark, base_dir, "send_log")
+
+
+# -- streaming -------------------------------------------------------------------------------------
+def _stream_folder(spark: SparkSession, base_dir: str, job: str) -> str:
+    return work_folder(spark, job, base_dir)
+
+
+def stream_latest_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drains the history files into the latest-entry snapshot and reads it."""
+    folder = _stream_folder(spark, base_dir, "stream_latest_resolution")
+    snapshot = f"{folder}/snapshot"
+    hist.stream_latest_resolution(spark, table_path(base_dir, "resolutions"), snapshot, f"{folder}/checkpoint")
+    return hist.read_latest_snapshot(spark, snapshot)
+
+
+def stream_awaiting_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "stream_awaiting_response")
+    table = f"{folder}/awaiting"
+    hist.stream_awaiting_response(spark, table_path(base_dir, "resolutions"), table, f"{folder}/checkpoint")
+    t = load_tables(spark, base_dir)
+    return hist.read_awaiting(spark, table, t.statuses, t.projects)
+
+
+def stream_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "stream_daily_activity")
+    t = load_tables(spark, base_dir)
+    hist.stream_daily_activity(
+        spark, table_path(base_dir, "resolutions"), t.statuses, f"{folder}/tables", f"{folder}/checkpoint"
+    )
+    return hist.read_daily_activity(spark, f"{folder}/tables")
+
+
+def stream_ingest_resolutions(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "stream_ingest_resolutions")
+    hist.stream_ingest_resolutions(
+        spark, table_path(base_dir, "resolutions"), f"{folder}/tables", f"{folder}/checkpoint"
+    )
+    return hist.read_ingested(spark, f"{folder}/tables")
+
+
+def stream_send_log_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    folder = _stream_folder(spark, base_dir, "stream_send_log_state")
+    hist.stream_send_log_state(spark, table_path(base_dir, "send_log"), f"{folder}/state", f"{folder}/checkpoint")
+    return hist.read_send_log_state(spark, f"{folder}/state")
+
+
+def upsert_latest_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges the whole history into the stored latest-entry table and reads it back.
+
+    The merge runs twice: replaying a batch must leave the table unchanged.
+    """
+    store = f"{_stream_folder(spark, base_dir, 'upsert_latest_resolution')}/latest"
+    history = load_tables(spark, base_dir).resolutions
+    hist.upsert_latest_resolution(spark, store, history)
+    hist.upsert_latest_resolution(spark, store, history)
+    return hist.read_latest_store(spark, store)
+
+
+def incremental_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Drains new history into the snapshot, then runs the rules on it after draining."""
+    folder = _stream_folder(spark, base_dir, "incremental_reminders")
+    snapshot = f"{folder}/snapshot"
+    hist.stream_latest_resolution(spark, table_path(base_dir, "resolutions"), snapshot, f"{folder}/checkpoint")
+    tables = load_tables(spark, base_dir).replace(resolutions=hist.read_latest_snapshot(spark, snapshot))
+    out_dir = f"{folder}/run"
+    runs.run_reminders(spark, tables, out_dir, DEFAULT_AS_OF)
+    return runs.read_outbox(spark, out_dir, DEFAULT_AS_OF)

@@ -1,9 +1,9 @@
 """Backlog and history statistics over the whole tracker.
 
-Per-issue statistics repartition the history once by ``status_id``; the
-de-duplication of copied rows (keyed by ``status_id`` and ``res_id``) and
-the per-issue aggregate or window then reuse that partitioning, so each
-statistic costs one shuffle of the history.
+Copied history rows are removed first, keyed by (``status_id``, ``res_id``):
+the map-side partial step collapses copies before anything is shuffled, so
+even a group of copies holding a large share of the table never lands in
+one task. The per-issue aggregates that follow also combine map-side.
 """
 
 from __future__ import annotations
@@ -20,8 +20,8 @@ MICROS_PER_DAY = 86_400_000_000
 
 
 def distinct_entries_by_issue(resolutions: DataFrame) -> DataFrame:
-    """History hash-partitioned by issue, each entry once."""
-    return resolutions.repartition("status_id").dropDuplicates(["status_id", "res_id"])
+    """History with each entry once."""
+    return resolutions.dropDuplicates(["status_id", "res_id"])
 
 
 def project_backlog_counts(projects: DataFrame, statuses: DataFrame, resolutions: DataFrame) -> DataFrame:

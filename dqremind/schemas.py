@@ -123,3 +123,45 @@ UNDELIVERABLE_COLUMNS = [f.name for f in UNDELIVERABLE.fields]
 SEND_LOG_COLUMNS = [f.name for f in SEND_LOG.fields]
 RESOLUTION_COLUMNS = [f.name for f in RESOLUTIONS.fields]
 STATUS_COLUMNS = [f.name for f in STATUSES.fields]
+
+# Tables kept by the streaming jobs.
+AWAITING_CHANGES = T.StructType(
+    [
+        T.StructField("status_id", T.LongType()),
+        T.StructField("res_id", T.LongType()),
+        T.StructField("ts", T.TimestampNTZType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("comment", T.StringType()),
+        T.StructField("awaiting", T.BooleanType()),
+    ]
+)
+
+ISSUE_DAYS = T.StructType(
+    [
+        T.StructField("project_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("status_id", T.LongType()),
+        T.StructField("entries", T.LongType()),
+    ]
+)
+
+DAILY_ACTIVITY = T.StructType(
+    [
+        T.StructField("project_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("entries", T.LongType()),
+        T.StructField("issues", T.LongType()),
+    ]
+)
+
+SEND_STATE = T.StructType(
+    [
+        T.StructField("project_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("rule_id", T.IntegerType()),
+        T.StructField("last_as_of", T.TimestampNTZType()),
+        T.StructField("sent", T.TimestampNTZType()),
+    ]
+)
+
+LATEST_STORE = T.StructType(RESOLUTIONS.fields + [T.StructField("bucket", T.IntegerType())])

@@ -6,10 +6,10 @@ table with a reason instead of being dropped silently. Exact repeats
 collapse to one row; a key whose rows differ is a conflict, and all of its
 rows are quarantined, since there is no way to tell which one is right.
 
-Conflicts are found with one aggregation per key that keeps the distinct
-rows of the key (repeats are merged map-side, before the shuffle). Rows
-with a null key never enter that aggregation, so they cannot pile up in a
-single group.
+Exact repeats are removed first, merged map-side before any shuffle, so a
+large group of copies never reaches one task; the remaining distinct
+versions are then counted per key. Rows with a null key are quarantined
+before that count, so they cannot pile up in a single group.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,13 +54,14 @@ def _split(
     flagged = df.withColumn("reason", reason)
     rejected = flagged.where(F.col("reason").isNotNull())
     good = flagged.where(F.col("reason").isNull()).drop("reason")
+    distinct = good.dropDuplicates(cols)
     if key is None:
-        return Loaded(good.dropDuplicates(cols).select(*cols), rejected.select(*cols, "reason"))
-    versions = good.groupBy(*key).agg(F.collect_set(F.struct(*cols)).alias("versions"))
-    single = versions.where(F.size("versions") == 1).select(F.col("versions")[0].alias("row"))
-    clean = single.select(*[F.col(f"row.{c}").alias(c) for c in cols])
-    conflicts = versions.where(F.size("versions") > 1).select(F.explode("versions").alias("row"))
-    conflicted = conflicts.select(*[F.col(f"row.{c}").alias(c) for c in cols], F.lit("conflict").alias("reason"))
+        return Loaded(distinct.select(*cols), rejected.select(*cols, "reason"))
+    # Repeats are merged map-side by the de-duplication, so a key has only
+    # its distinct versions left when it is counted.
+    versions = distinct.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
+    clean = versions.where(F.col("versions") == 1).select(*cols)
+    conflicted = versions.where(F.col("versions") > 1).select(*cols, F.lit("conflict").alias("reason"))
     return Loaded(clean, rejected.select(*cols, "reason").unionByName(conflicted))
 
 

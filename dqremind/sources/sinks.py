@@ -57,10 +57,10 @@ def read_send_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
-    """The run table at ``path``, or None when nothing was written there yet."""
+    """The parquet table at ``path`` with ``schema``, or None when nothing was written there yet."""
     try:
-        df = read_run_table(spark, path, schema)
-        df.schema  # resolves the path now
-        return df
+        df = spark.read.schema(schema).parquet(path)
+        df.inputFiles()  # lists the folder now, so a missing path fails here
+        return df.select(*[f.name for f in schema.fields])
     except AnalysisException:
         return None
