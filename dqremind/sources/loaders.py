@@ -33,6 +33,10 @@ class Loaded:
     clean: DataFrame
     quarantine: DataFrame
 
+    def combined(self) -> DataFrame:
+        """Both results in one table, ``reason`` null for clean rows."""
+        return self.clean.withColumn("reason", F.lit(None).cast("string")).unionByName(self.quarantine)
+
 
 def _columns(schema: T.StructType) -> list[str]:
     return [f.name for f in schema.fields]
@@ -166,19 +170,23 @@ CLEANERS = {
 
 
 def load_table(spark: SparkSession, name: str, source: str, out_dir: str) -> Loaded:
-    """Reads raw table ``name`` from ``source`` strictly, writes clean and quarantine tables.
+    """Reads raw table ``name`` from ``source`` strictly and writes the clean and quarantined rows.
 
-    Both are overwritten, so a rerun replaces its own output. Returns the
-    two tables as read back from ``out_dir``.
+    Both land in one pass in ``out_dir/name``, partitioned by ``outcome``
+    (``clean`` or ``quarantine``), overwritten so that a rerun replaces its
+    own output. Returns the two parts as read back.
     """
     schema, cleaner = CLEANERS[name]
     loaded = cleaner(read_declared(spark, source, schema, strict=True))
-    clean_path = os.path.join(out_dir, name)
-    quarantine_path = os.path.join(out_dir, f"{name}_quarantine")
-    loaded.clean.write.mode("overwrite").parquet(clean_path)
-    loaded.quarantine.write.mode("overwrite").parquet(quarantine_path)
-    quarantine_schema = T.StructType(schema.fields + [T.StructField("reason", T.StringType())])
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    path = os.path.join(out_dir, name)
+    loaded.combined().withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    stored_schema = T.StructType(
+        schema.fields + [T.StructField("reason", T.StringType()), T.StructField("outcome", T.StringType())]
+    )
+    stored = spark.read.schema(stored_schema).parquet(path)
+    cols = _columns(schema)
     return Loaded(
-        spark.read.schema(schema).parquet(clean_path),
-        spark.read.schema(quarantine_schema).parquet(quarantine_path),
+        stored.where(F.col("outcome") == "clean").select(*cols),
+        stored.where(F.col("outcome") == "quarantine").select(*cols, "reason"),
     )
