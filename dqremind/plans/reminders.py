@@ -160,17 +160,21 @@ class ReminderRun:
 
     @cached_property
     def owner_undeliverable(self) -> DataFrame:
+        """Owners of open issues in due projects who cannot be mailed.
+
+        An assignee missing from the roster has no username in the project
+        (``not_member``); one on it without an address is ``no_email``.
+        """
         targets = self.owner_targets.where(~nonempty(F.col("email")))
-        accounts = self.t.user_accounts.select("user_id", F.col("username").alias("account_name"))
-        with_names = targets.join(accounts, "user_id", "left")
-        reason = F.when(F.col("username").isNull(), F.lit("not_member")).otherwise(F.lit("no_email"))
-        return with_names.select(
+        on_roster = F.col("username").isNotNull()
+        reason = F.when(on_roster, F.lit("no_email")).otherwise(F.lit("not_member"))
+        return targets.select(
             ts_literal(self.as_of).alias("as_of"),
             "project_id",
             F.lit("owner").alias("kind"),
             F.lit(rul.OWNER_RULE_ID).alias("rule_id"),
             "user_id",
-            F.coalesce("username", "account_name").alias("username"),
+            "username",
             reason.alias("reason"),
         )
 
@@ -270,14 +274,13 @@ class ReminderRun:
             "left",
         )
         missed = on_roster.where(~nonempty(F.col("email")))
-        accounts = self.t.user_accounts.select("username", F.col("user_id").alias("account_id"))
         reason = F.when(F.col("member_id").isNull(), F.lit("not_member")).otherwise(F.lit("no_email"))
-        return missed.join(accounts, "username", "left").select(
+        return missed.select(
             ts_literal(self.as_of).alias("as_of"),
             "project_id",
             F.lit("group").alias("kind"),
             "rule_id",
-            F.coalesce("member_id", "account_id").alias("user_id"),
+            F.col("member_id").alias("user_id"),
             "username",
             reason.alias("reason"),
         )

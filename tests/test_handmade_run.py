@@ -39,12 +39,14 @@ def test_outbox(run):
 
 
 def test_undeliverable(run):
+    # A person off the roster has no id in the project (group path, known by
+    # name) or no username there (owner path, known by id).
     got = keys(run.undeliverable, "project_id", "kind", "rule_id", "user_id", "username", "reason")
     assert got == [
-        (1, "group", 1, 4, "dee", "not_member"),
+        (1, "group", 1, None, "dee", "not_member"),
         (1, "group", 3, 3, "cy", "no_email"),
         (1, "owner", -1, 3, "cy", "no_email"),
-        (1, "owner", -1, 4, "dee", "not_member"),
+        (1, "owner", -1, 4, None, "not_member"),
     ]
 
 
