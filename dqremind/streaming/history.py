@@ -20,7 +20,7 @@ import os
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -281,6 +281,26 @@ def read_send_log_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- upsert into a stored latest-entry table ----------------------------------------------------------
+def _store_bucket(buckets: int) -> Column:
+    return F.pmod(F.xxhash64("status_id"), F.lit(buckets)).cast("int")
+
+
+def create_latest_store(store: str, history: DataFrame, buckets: int = 64) -> None:
+    """Writes a new latest-entry table from ``history``, replacing any table at ``store``.
+
+    The layout is the one ``upsert_latest_resolution`` merges into: one
+    folder per hash bucket of ``status_id``.
+    """
+    (
+        latest_entries(history, RESOLUTION_COLUMNS)
+        .withColumn("bucket", _store_bucket(buckets))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("bucket")
+        .parquet(store)
+    )
+
+
 def upsert_latest_resolution(
     spark: SparkSession, store: str, batch: DataFrame, buckets: int = 64
 ) -> None:
@@ -292,7 +312,7 @@ def upsert_latest_resolution(
     they are. The merged rows are checkpointed before the write because they
     are read from the partitions being replaced.
     """
-    bucket = F.pmod(F.xxhash64("status_id"), F.lit(buckets)).cast("int")
+    bucket = _store_bucket(buckets)
     incoming = latest_entries(batch, RESOLUTION_COLUMNS).withColumn("bucket", bucket)
     existing = read_if_present(spark, store, schemas.LATEST_STORE)
     if existing is None:
