@@ -73,7 +73,7 @@ def unpack_owner_rules(project_settings: DataFrame) -> DataFrame:
     parsed = parse_settings(project_settings).where("parsed")
     return parsed.select(
         "project_id",
-        _owner_switch().alias("enabled"),
+        _owner_switch().alias("switch"),
         _first_or_value("self_frequency").alias("frequency"),
         _first_or_value("self_hour").alias("hour"),
         _first_or_value("self_sent").alias("sent"),
@@ -86,6 +86,12 @@ def _element(key: str, target: str) -> Column:
     return F.try_variant_get(F.get(items, F.col("rule_id")), "$", target)
 
 
+def _boolean_element(key: str) -> Column:
+    """Element ``rule_id`` of the group list ``key`` when it is a JSON boolean, else null."""
+    item = F.get(_get(f"$.{key}", "array<variant>"), F.col("rule_id"))
+    return F.when(F.schema_of_variant(item) == F.lit("BOOLEAN"), F.try_variant_get(item, "$", "boolean"))
+
+
 def unpack_group_rules(project_settings: DataFrame) -> DataFrame:
     """One group rule per position of the ``frequency`` list, values kept as text."""
     parsed = parse_settings(project_settings).where("parsed")
@@ -102,7 +108,7 @@ def unpack_group_rules(project_settings: DataFrame) -> DataFrame:
         _element("days", "string").alias("days"),
         F.try_variant_get(F.col("frequency_value"), "$", "string").alias("frequency"),
         _element("condition", "string").alias("condition"),
-        _element("details", "string").alias("details"),
+        _boolean_element("details").alias("details"),
         _element("sent", "string").alias("sent"),
     )
 
@@ -116,7 +122,7 @@ def normalize_owner_rules(owner_rules: DataFrame) -> DataFrame:
     hour = F.coalesce(leading_int(F.col("hour")), F.lit(9))
     return owner_rules.select(
         "project_id",
-        F.coalesce(F.col("enabled"), F.lit(False)).alias("enabled"),
+        F.coalesce(F.col("switch"), F.lit(False)).alias("enabled"),
         F.when(_is_blank_text(F.col("frequency")), F.lit(7))
         .otherwise(leading_int(F.col("frequency")))
         .alias("frequency"),
@@ -159,7 +165,7 @@ def normalize_group_rules(group_rules: DataFrame) -> DataFrame:
         .when(condition == F.lit("1"), F.lit(1))
         .otherwise(F.lit(2))
         .alias("condition"),
-        F.coalesce(F.col("details") == F.lit("true"), F.lit(False)).alias("details"),
+        F.coalesce(F.col("details"), F.lit(False)).alias("details"),
         parse_wallclock(F.col("sent")).alias("sent"),
     )
 
