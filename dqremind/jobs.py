@@ -164,7 +164,8 @@ def normalize_group_rules(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def valid_group_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).valid_rules
+    """The complete group rules of enabled projects with their typed settings."""
+    return _run(spark, base_dir).valid_rules.select("project_id", "rule_id", "condition", "frequency", "days", "details")
 
 
 def rule_last_sent(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,7 +240,14 @@ def project_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def summary_messages(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).summaries
+    """Each enabled project's short reminder with the run's sender and subject."""
+    run = _run(spark, base_dir)
+    return run.summaries.select(
+        "project_id",
+        F.lit(run.messages.sender).alias("sender"),
+        F.lit(run.messages.subject).alias("subject"),
+        "body",
+    )
 
 
 def detail_messages(spark: SparkSession, base_dir: str) -> DataFrame:
