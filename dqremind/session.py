@@ -33,13 +33,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     Jobs that write intermediate or output tables without an explicit
     location put them below this folder, which every executor can reach.
     """
-    root = None
-    try:
-        root = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        root = None
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a folder shared by all executors"
