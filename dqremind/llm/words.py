@@ -36,6 +36,7 @@ class Words:
     ends: np.ndarray  # byte after each word
     hashes: np.ndarray
     bounds: np.ndarray
+    ranges: RangeHashes  # hashes of parts of the data, such as a word's beginning
 
     def joined(self, first: int, last: int) -> str:
         """Words ``first`` up to ``last`` with single blanks between them."""
@@ -90,16 +91,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values
 
 
-def range_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each byte range; equal contents have equal hashes."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    size = 1 << max(20, int(len(data)).bit_length())
-    powers, inverses = _powers(size)
-    sums = np.empty(len(data) + 1, dtype=np.uint64)
-    sums[0] = 0
-    np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=sums[1:])
-    return mixed((sums[ends] - sums[starts]) * inverses[starts])
+class RangeHashes:
+    """64-bit hashes of any byte ranges of some data; equal contents have equal hashes."""
+
+    def __init__(self, data: np.ndarray) -> None:
+        powers, self._inverses = _powers(1 << max(20, int(len(data)).bit_length()))
+        self._sums = np.zeros(len(data) + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_CODES[data] * powers[: len(data)], out=self._sums[1:])
+
+    def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return mixed((self._sums[ends] - self._sums[starts]) * self._inverses[starts])
 
 
 def words_of(column: pa.Array) -> Words:
@@ -115,7 +116,8 @@ def words_of(column: pa.Array) -> Words:
     after[limits[1:][limits[1:] > 0] - 1] = False
     starts = np.flatnonzero(inside & ~before)
     ends = np.flatnonzero(inside & ~after) + 1
-    return Words(data, starts, ends, range_hashes(data, starts, ends), np.searchsorted(starts, limits))
+    ranges = RangeHashes(data)
+    return Words(data, starts, ends, ranges(starts, ends), np.searchsorted(starts, limits), ranges)
 
 
 def shingles(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
