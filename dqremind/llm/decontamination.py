@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dqremind.llm.rows import join_rows
 from dqremind.llm.storage import stored
 from dqremind.llm.words import shingles, slices, words_of
 
@@ -33,7 +34,7 @@ TABLE_BITS = 1 << 24
 def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Benchmark words and items found in each document.
 
-    Returns one row per input row: ``doc_id``, ``n_words``, ``n_hit`` (words inside any
+    Returns one row per input row: ``doc_id``, ``text_key`` (a hash of the text), ``n_words``, ``n_hit`` (words inside any
     occurrence of a window) and ``items`` (sorted ids, as strings, of the items with
     occurring windows). A null or empty text has no words; an item without words has no
     window; repeated rows, also with a null id, are counted each for itself. Other
@@ -42,9 +43,9 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
     windows = stored(_windows(benchmark, window_words), "benchmark-windows")
     table, lengths = _shingle_table(windows)
     shortest = windows.agg(F.min("length")).first()[0] or window_words
-    scanned = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text").mapInArrow(
+    scanned = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_key"), "text").mapInArrow(
         _stretch_scan(documents.sparkSession.sparkContext.broadcast(table), lengths, shortest),
-        "row long, doc_id long, n_words long, stretches array<string>",
+        "row long, doc_id long, text_key long, n_words long, stretches array<string>",
     )
     scanned = stored(scanned, "document-stretches")
     held = scanned.select("row", F.explode("stretches").alias("stretch"))
@@ -56,6 +57,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, window_words: int
     )
     return scanned.join(per_row, "row", "left").select(
         "doc_id",
+        "text_key",
         "n_words",
         F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"),
@@ -133,8 +135,8 @@ def _stretch_scan(table, lengths: list[int], shortest: int):
             for text, first, last in zip(owner.tolist(), starts.tolist(), ends.tolist()):
                 stretches[text].append(words.joined(first, last))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("doc_id").cast(pa.int64()), pa.array(np.diff(words.bounds), pa.int64()), pa.array(stretches, pa.list_(pa.string()))],
-                names=["row", "doc_id", "n_words", "stretches"],
+                [batch.column("row"), batch.column("doc_id").cast(pa.int64()), batch.column("text_key"), pa.array(np.diff(words.bounds), pa.int64()), pa.array(stretches, pa.list_(pa.string()))],
+                names=["row", "doc_id", "text_key", "n_words", "stretches"],
             )
 
     return scan
@@ -200,6 +202,12 @@ def is_contaminated() -> F.Column:
     return (F.col("n_hit") > 0) & (F.col("n_hit") * 20 >= F.col("n_words"))
 
 
+def without_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents that aren't contaminated, with all columns."""
+    found = contamination(documents, benchmark).where(is_contaminated()).select("doc_id", "text_key").distinct()
+    return join_rows(documents, found, "left_anti").select("row.*")
+
+
 def contaminated_documents(spark, tables: str) -> DataFrame:
     """Benchmark contamination of the ``documents`` table, with a digest of the items found."""
     found = contamination(spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/benchmark.parquet"))
