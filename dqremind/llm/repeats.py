@@ -4,7 +4,7 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
 smaller doc_id. The suffixes of a text are compared by their first 50 bytes, as 64-bit
 fingerprints, so a sorted array of fingerprints serves as its suffix array.
 
-Only suffixes that may repeat are kept. In every 50 bytes, the 16 bytes with the lowest
+Only suffixes that may repeat are kept. In every 50 bytes, the 32 bytes with the lowest
 hash are the anchor; equal strings have equal anchors. One scan finds the anchors that
 several documents have and marks them in a bit table of fixed size, which only ever lets
 too many through. A second scan sends the stretches around marked anchors to the tasks
@@ -27,7 +27,8 @@ from dqremind.llm.storage import stored
 from dqremind.llm.words import mixed, text_bytes
 
 LENGTH = 50
-ANCHOR = 16
+# Long enough to be rarely shared by chance, however large the corpus.
+ANCHOR = 32
 # Anchors are counted in this many groups, and marked in a table of this many bits.
 GROUP_BITS = 8
 TABLE_BITS = 27
