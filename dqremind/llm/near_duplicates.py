@@ -152,7 +152,10 @@ def near_duplicates(documents: DataFrame, least_jaccard: float = LEAST_JACCARD,
 
     banded = sets.select("set_no", F.posexplode("bands").alias("band", "band_key"))
     hubs = banded.groupBy("band", "band_key").agg(F.min("set_no").alias("hub"), F.max("set_no").alias("last")).where("hub <> last").drop("last")
-    rough = components(banded.join(hubs, ["band", "band_key"]).select(F.col("set_no").alias("a"), F.col("hub").alias("b")))
+    # A set is linked to the smallest of its hubs, and so are its other hubs: many sets have the same ones.
+    reached = banded.join(hubs, ["band", "band_key"]).groupBy("set_no").agg(F.collect_set("hub").alias("hubs"))
+    ends = F.explode(F.array_union("hubs", F.array("set_no")))
+    rough = components(reached.select(ends.alias("a"), F.array_min("hubs").alias("b")).distinct())
 
     members = sets.join(rough, F.col("set_no") == F.col("node")).select("set_no", "component", "sample.*")
     sizes = members.groupBy("component").agg(F.greatest(F.ceil(F.count("*") / CHUNK_SETS), F.ceil(F.sum("chars") / CHUNK_CHARS)).cast("int").alias("n_chunks"))
