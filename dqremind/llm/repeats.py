@@ -4,11 +4,11 @@ A byte goes if it lies in a string of 50 bytes that also starts in a document wi
 smaller doc_id. The suffixes of a text are compared by their first 50 bytes, as 64-bit
 fingerprints, so a sorted array of fingerprints serves as its suffix array.
 
-Only suffixes that may repeat are kept. In every 50 bytes, the 32 bytes with the lowest
+Only suffixes that may repeat are kept. In every 50 bytes, the 24 bytes with the lowest
 hash are the anchor; equal strings have equal anchors. One scan finds the anchors that
 several documents have and marks them in a bit table of fixed size, which only ever lets
 too many through. A second scan sends the stretches around marked anchors to the tasks
-that own these anchors, in order of doc_id. Each task keeps a logarithmic family of
+that own these anchors, in batches by doc_id. Each task keeps a logarithmic family of
 arrays: a batch of new suffixes becomes an array of its own, is held against all
 existing ones, and arrays of about one size are merged.
 """
@@ -28,13 +28,14 @@ from dqremind.llm.words import mixed, text_bytes
 
 LENGTH = 50
 # Long enough to be rarely shared by chance, however large the corpus.
-ANCHOR = 32
+ANCHOR = 24
 # Anchors are counted in this many groups, and marked in a table of this many bits.
 GROUP_BITS = 8
 TABLE_BITS = 27
 # While a group is counted, a table of this many places remembers which anchors came before.
 SEEN_BITS = 26
 PIECE_BYTES = 1 << 20
+BATCHES = 8
 NO_ID = np.iinfo(np.int64).max
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -152,8 +153,8 @@ def _runs(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(change == 1), np.flatnonzero(change == -1) - 1
 
 
-def _send_stretches(table, tasks: int):
-    """The stretches around marked anchors, for the task that owns the anchor.
+def _send_stretches(table, tasks: int, limits: np.ndarray):
+    """The stretches around marked anchors, for the task that owns the anchor, packed by batch.
 
     What an earlier text of the same piece has is settled here: such stretches go out as
     ranges to remove, so a string that very many texts have is sent once a piece.
@@ -169,14 +170,10 @@ def _send_stretches(table, tasks: int):
             starts, anchors = starts[marked], anchors[marked]
             if not len(starts):
                 continue
-            prints, _ = _rolling(data, LENGTH)
-            prints = prints[starts]
+            prints = _rolling(data, LENGTH)[0][starts]
             piece = np.searchsorted(bounds, starts, side="right") - 1
             own = ids[rows[piece]]
-            order = np.lexsort((own, prints))
-            new = np.ones(len(order), dtype=bool)
-            new[1:] = prints[order][1:] != prints[order][:-1]
-            first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+            order, first = _same(prints, own)
             settled = np.empty(len(order), dtype=bool)
             settled[order] = own[order] > own[order][first]
             # A stretch ends where the anchor, the outcome or the text changes, or strings are left out.
@@ -184,31 +181,43 @@ def _send_stretches(table, tasks: int):
             cut[1:] = (np.diff(starts) != 1) | (np.diff(piece) != 0) | (settled[1:] != settled[:-1]) | (~settled[1:] & (np.diff(anchors) != 0))
             head = np.flatnonzero(cut)
             tail = np.append(head[1:], len(starts)) - 1
-            owner = (keys[anchors[head]] % np.uint64(tasks)).astype(np.int64)
-            row = rows[piece[head]]
-            owner[settled[head]] = row[settled[head]] % tasks
-            out = {"task": [], "doc_id": [], "text_key": [], "starts": [], "sizes": [], "data": []}
-            order = np.lexsort((settled[head], owner, row))
-            head, tail, owner, row = head[order], tail[order], owner[order], row[order]
             done = settled[head]
-            fresh = np.flatnonzero(np.concatenate([[True], (np.diff(row) != 0) | (np.diff(owner) != 0) | (np.diff(done.astype(np.int8)) != 0)]))
-            text_keys = batch.column("text_key").to_numpy()
-            for a, b in zip(fresh.tolist(), [*fresh[1:].tolist(), len(head)]):
-                low, high = starts[head[a:b]], starts[tail[a:b]] + LENGTH
-                shift = places[piece[head[a:b]]] - bounds[piece[head[a:b]]]
-                out["task"].append(owner[a])
-                out["doc_id"].append(ids[row[a]])
-                out["text_key"].append(text_keys[row[a]])
-                out["starts"].append((low + shift).astype(np.int64).tobytes())
-                out["sizes"].append((high - low).astype(np.int32).tobytes())
-                out["data"].append(None if done[a] else b"".join(data[x:y].tobytes() for x, y in zip(low.tolist(), high.tolist())))
+            owner = np.where(done, piece[head] % tasks, (keys[anchors[head]] % np.uint64(tasks)).astype(np.int64))
+            level = np.where(done, -1, np.searchsorted(limits, own[head], side="right"))
+            group = owner * (BATCHES + 2) + level + 1
+            order = np.argsort(group, kind="stable")
+            head, tail, group = head[order], tail[order], group[order]
+            low, size = starts[head], starts[tail] + LENGTH - starts[head]
+            size_sent = np.where(settled[head], 0, size)
+            filled = np.concatenate([[0], np.cumsum(size_sent)])
+            sent = data[np.repeat(low - filled[:-1], size_sent) + np.arange(filled[-1])]
+            doc = rows[piece[head]]
+            columns = {
+                "docs": own[head],
+                "text_keys": batch.column("text_key").to_numpy()[doc],
+                "starts": (low + places[piece[head]] - bounds[piece[head]]).astype(np.int32),
+                "sizes": size.astype(np.int32),
+            }
+            edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group)).tolist()
+            out = {name: [x[a:b].tobytes() for a, b in zip(edges, edges[1:])] for name, x in columns.items()}
+            out["data"] = [sent[filled[a] : filled[b]].tobytes() for a, b in zip(edges, edges[1:])]
+            out["task"], out["batch"] = group[edges[:-1]] // (BATCHES + 2), group[edges[:-1]] % (BATCHES + 2) - 1
             yield pa.RecordBatch.from_pydict(out, _SENT)
 
     return send
 
 
-_SENT = pa.schema([("task", pa.int64()), ("doc_id", pa.int64()), ("text_key", pa.int64()), ("starts", pa.binary()), ("sizes", pa.binary()), ("data", pa.binary())])
-_FOUND = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int64()), ("starts", pa.binary()), ("ends", pa.binary())])
+_PACKED = ("docs", "text_keys", "starts", "sizes", "data")
+_SENT = pa.schema([("task", pa.int64()), ("batch", pa.int64()), *((name, pa.binary()) for name in _PACKED)])
+_FOUND = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int32()), ("starts", pa.binary()), ("ends", pa.binary())])
+
+
+def _same(prints: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order by suffix and document, and for each place in it that of the suffix's first document."""
+    order = np.lexsort((docs, prints))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = prints[order][1:] != prints[order][:-1]
+    return order, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
 
 
 class SuffixLevels:
@@ -242,51 +251,55 @@ class SuffixLevels:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Holds stretches, which come in order of doc_id, against all earlier ones."""
-    index = SuffixLevels()
+    """Holds stretches against those of smaller documents. They come batch by batch, in order of doc_id."""
+    index, waiting, now = SuffixLevels(), [], None
     for batch in batches:
-        settled = batch.filter(batch.column("data").is_null())
-        if settled.num_rows:
-            ends = [(np.frombuffer(s, np.int64) + np.frombuffer(n, np.int32)).tobytes() for s, n in zip(settled.column("starts").to_pylist(), settled.column("sizes").to_pylist())]
-            yield pa.RecordBatch.from_arrays([settled.column("doc_id"), settled.column("text_key"), settled.column("starts"), pa.array(ends, pa.binary())], schema=_FOUND)
-        batch = batch.filter(batch.column("data").is_valid())
-        if not batch.num_rows:
-            continue
-        sizes = [np.frombuffer(b, np.int32) for b in batch.column("sizes").to_pylist()]
-        row = np.repeat(np.arange(len(sizes)), [len(s) for s in sizes])
-        size = np.concatenate(sizes)
-        place = np.concatenate([np.frombuffer(b, np.int64) for b in batch.column("starts").to_pylist()])
-        begin = np.cumsum(size) - size
-        prints, _ = _rolling(np.frombuffer(b"".join(batch.column("data").to_pylist()), np.uint8), LENGTH)
-        count = size - LENGTH + 1
-        stretch = np.repeat(np.arange(len(size)), count)
-        offset = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
-        prints = prints[begin[stretch] + offset]
-        docs = batch.column("doc_id").to_numpy()[row[stretch]]
-        order = np.argsort(prints, kind="stable")
-        new = np.ones(len(order), dtype=bool)
-        new[1:] = prints[order][1:] != prints[order][:-1]
-        first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
-        repeated = index.seen_before(prints, docs)
-        repeated[order] |= docs[order] > docs[order][first]
-        index.add(prints[order][new], docs[order][new])
-        # One range for each run of repeated strings in a stretch.
-        head, tail = _runs(repeated)
-        if not len(head):
-            continue
-        breaks = np.flatnonzero(np.diff(stretch)) + 1
-        inside = breaks[repeated[breaks] & repeated[breaks - 1]]
-        head, tail = np.sort(np.concatenate([head, inside])), np.sort(np.concatenate([tail, inside - 1]))
-        starts = place[stretch[head]] + offset[head]
-        ends = place[stretch[tail]] + offset[tail] + LENGTH
-        owner = row[stretch[head]]
-        edges = np.flatnonzero(np.diff(owner, prepend=-1))
-        parts = list(zip(edges.tolist(), [*edges[1:].tolist(), len(owner)]))
-        chosen = pa.array(owner[edges])
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(chosen), batch.column("text_key").take(chosen), pa.array([starts[a:b].tobytes() for a, b in parts], pa.binary()), pa.array([ends[a:b].tobytes() for a, b in parts], pa.binary())],
-            schema=_FOUND,
-        )
+        for row in batch.to_pylist():
+            if row["batch"] != now and waiting:
+                yield from _match_batch(index, waiting, now)
+                waiting = []
+            now = row["batch"]
+            waiting.append(row)
+    if waiting:
+        yield from _match_batch(index, waiting, now)
+
+
+def _match_batch(index: SuffixLevels, rows: list[dict], number: int) -> Iterator[pa.RecordBatch]:
+    docs, text_keys, place, size, data = (
+        np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in zip(_PACKED, (np.int64, np.int32, np.int32, np.int32, np.uint8))
+    )
+    if number < 0:  # settled where they were read
+        yield from _ranges(docs, text_keys, place.astype(np.int64), place.astype(np.int64) + size)
+        return
+    begin = np.cumsum(size, dtype=np.int64) - size
+    count = size.astype(np.int64) - LENGTH + 1
+    stretch = np.repeat(np.arange(len(size)), count)
+    offset = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
+    prints = _rolling(data, LENGTH)[0][begin[stretch] + offset]
+    own = docs[stretch]
+    order, first = _same(prints, own)
+    repeated = index.seen_before(prints, own)
+    repeated[order] |= own[order] > own[order][first]
+    new = first == np.arange(len(first))
+    index.add(prints[order][new], own[order][new])
+    # One range for each run of repeated strings in a stretch.
+    head, tail = _runs(repeated)
+    breaks = np.flatnonzero(np.diff(stretch)) + 1
+    inside = breaks[repeated[breaks] & repeated[breaks - 1]]
+    head, tail = np.sort(np.concatenate([head, inside])), np.sort(np.concatenate([tail, inside - 1]))
+    owner = stretch[head]
+    yield from _ranges(docs[owner], text_keys[owner], place[owner] + offset[head], place[owner] + offset[tail] + LENGTH)
+
+
+def _ranges(docs: np.ndarray, text_keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Ranges to remove, packed by text."""
+    if not len(docs):
+        return
+    order = np.lexsort((starts, text_keys, docs))
+    docs, text_keys, starts, ends = docs[order], text_keys[order], starts[order], ends[order]
+    edges = np.append(np.flatnonzero((np.diff(docs, prepend=docs[0] - 1) != 0) | (np.diff(text_keys, prepend=text_keys[0]) != 0)), len(docs)).tolist()
+    packed = [[x[a:b].astype(np.int32).tobytes() for a, b in zip(edges, edges[1:])] for x in (starts, ends)]
+    yield pa.RecordBatch.from_arrays([pa.array(docs[edges[:-1]]), pa.array(text_keys[edges[:-1]]), *(pa.array(x, pa.binary()) for x in packed)], schema=_FOUND)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -297,8 +310,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for k, found in enumerate(batch.column("found").to_pylist()):
             text = data[bounds[k] : bounds[k + 1]]
             if found:
-                starts = np.concatenate([np.frombuffer(f["starts"], np.int64) for f in found])
-                ends = np.concatenate([np.frombuffer(f["ends"], np.int64) for f in found])
+                starts = np.concatenate([np.frombuffer(f["starts"], np.int32) for f in found])
+                ends = np.concatenate([np.frombuffer(f["ends"], np.int32) for f in found])
                 depth = np.zeros(len(text) + 1, dtype=np.int64)
                 np.add.at(depth, starts, 1)
                 np.add.at(depth, ends, -1)
@@ -324,14 +337,16 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     """
     spark = documents.sparkSession
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    texts = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    texts = documents.select("doc_id", F.hash("text").alias("text_key"), "text")
     counted = texts.select("text").mapInArrow(_count_anchors, "part int, anchors binary")
     shared = counted.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(_mark_shared, "part int, bits binary")
     size = 1 << (TABLE_BITS - GROUP_BITS - 3)
     marked = {r["part"]: bytes(r["bits"]) for r in shared.collect()}
     table = spark.sparkContext.broadcast(b"".join(marked.get(k, bytes(size)) for k in range(1 << GROUP_BITS)))
-    sent = texts.mapInArrow(_send_stretches(table, 4 * tasks), "task long, doc_id long, text_key long, starts binary, sizes binary, data binary")
-    found = sent.repartition(tasks, "task").sortWithinPartitions("doc_id").mapInArrow(_match, "doc_id long, text_key long, starts binary, ends binary")
+    limits = np.unique(documents.approxQuantile("doc_id", [k / BATCHES for k in range(1, BATCHES)], 0.01))
+    packed = "task long, batch long, docs binary, text_keys binary, starts binary, sizes binary, data binary"
+    sent = texts.mapInArrow(_send_stretches(table, tasks, limits), packed)
+    found = sent.repartition(tasks, "task").sortWithinPartitions("batch").mapInArrow(_match, "doc_id long, text_key int, starts binary, ends binary")
     ranges = found.groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(F.collect_list(F.struct("starts", "ends")).alias("found"))
     ranges = stored(ranges, "repeated-ranges")
     same = (F.coalesce("doc_id", F.lit(int(NO_ID))) == F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
