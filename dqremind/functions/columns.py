@@ -15,9 +15,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Grace days and frequencies are free text; absurd values are clamped to
-# this many days (about 2,700 years) so that date arithmetic cannot
-# overflow. Any as_of in the supported range compares the same way.
-MAX_DAYS = 1_000_000
+# this many days (about 270,000 years), the most that timestamps can hold.
+MAX_DAYS = 100_000_000
 
 _INT_MAX = 2_147_483_647
 _INT_MIN = -2_147_483_648

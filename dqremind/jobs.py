@@ -28,7 +28,7 @@ from dqremind.operators import stats as sts
 from dqremind.plans import reminders as rem
 from dqremind.plans import run as runs
 from dqremind.session import work_folder
-from dqremind.sources import loaders
+from dqremind.sources import loaders, sinks
 from dqremind.sources.tables import load_tables, table_path
 from dqremind.streaming import history as hist
 
@@ -291,34 +291,34 @@ def recipient_load(spark: SparkSession, base_dir: str) -> DataFrame:
     return rem.recipient_load(_run(spark, base_dir))
 
 
-def all_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
+def all_reminders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The scheduled run: writes outbox, undeliverable list and stamps, returns the outbox."""
-    out_dir = work_folder(spark, "all_reminders", base_dir)
+    out_dir = out_dir or work_folder(spark, "all_reminders", base_dir)
     runs.run_reminders(spark, load_tables(spark, base_dir), out_dir, DEFAULT_AS_OF)
     return runs.read_outbox(spark, out_dir, DEFAULT_AS_OF)
 
 
-def write_outbox(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Writes one run's messages partitioned by run time and reads them back."""
-    from dqremind.sources import sinks
+def write_outbox(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the messages of two runs, the first one again as a retry, and reads them all back."""
+    out = out_dir or work_folder(spark, "write_outbox", base_dir)
+    for as_of in (DEFAULT_AS_OF, DEFAULT_REPLAY_END, DEFAULT_AS_OF):
+        sinks.write_outbox(_run(spark, base_dir, as_of).outbox, out, as_of)
+    return sinks.read_run_table(spark, out, schemas.OUTBOX)
 
-    out = work_folder(spark, "write_outbox", base_dir)
-    sinks.write_outbox(_run(spark, base_dir).outbox, out)
-    return sinks.read_run_table(spark, out, schemas.OUTBOX, DEFAULT_AS_OF)
 
+def write_send_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Adds one run's stamps to the send log, twice as in a retry, and reads the whole log back."""
+    out = out_dir or work_folder(spark, "write_send_log", base_dir)
+    tables = load_tables(spark, base_dir)
+    tables.send_log.select(*schemas.SEND_LOG_COLUMNS).write.mode("overwrite").partitionBy("as_of").parquet(out)
+    stamps = rem.ReminderRun(tables, DEFAULT_AS_OF).state_updates
+    for _ in range(2):
+        sinks.write_send_log(stamps, out, DEFAULT_AS_OF)
+    return sinks.read_run_table(spark, out, schemas.SEND_LOG)
 
-def write_send_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Appends one run's stamps to a log partitioned by run time and reads them back."""
-    from dqremind.sources import sinks
 
-    out = work_folder(spark, "write_send_log", base_dir)
-    stamps = _run(spark, base_dir).state_updates.checkpoint(eager=True)
-    sinks.write_send_log(stamps, out)
-    return sinks.read_run_table(spark, out, schemas.SEND_LOG, DEFAULT_AS_OF)
-
-
-def reminder_schedule_replay(spark: SparkSession, base_dir: str) -> DataFrame:
-    out_dir = work_folder(spark, "reminder_schedule_replay", base_dir)
+def reminder_schedule_replay(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    out_dir = out_dir or work_folder(spark, "reminder_schedule_replay", base_dir)
     return runs.reminder_schedule_replay(
         spark, load_tables(spark, base_dir), out_dir, DEFAULT_AS_OF, DEFAULT_REPLAY_END
     )
@@ -363,28 +363,24 @@ def load_send_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # -- streaming -------------------------------------------------------------------------------------
-def _stream_folder(spark: SparkSession, base_dir: str, job: str) -> str:
-    return work_folder(spark, job, base_dir)
-
-
-def stream_latest_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
+def stream_latest_resolution(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drains the history files into the latest-entry snapshot and reads it."""
-    folder = _stream_folder(spark, base_dir, "stream_latest_resolution")
+    folder = out_dir or work_folder(spark, "stream_latest_resolution", base_dir)
     snapshot = f"{folder}/snapshot"
     hist.stream_latest_resolution(spark, table_path(base_dir, "resolutions"), snapshot, f"{folder}/checkpoint")
     return hist.read_latest_snapshot(spark, snapshot)
 
 
-def stream_awaiting_response(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "stream_awaiting_response")
+def stream_awaiting_response(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = out_dir or work_folder(spark, "stream_awaiting_response", base_dir)
     table = f"{folder}/awaiting"
     hist.stream_awaiting_response(spark, table_path(base_dir, "resolutions"), table, f"{folder}/checkpoint")
     t = load_tables(spark, base_dir)
     return hist.read_awaiting(spark, table, t.statuses, t.projects)
 
 
-def stream_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "stream_daily_activity")
+def stream_daily_activity(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = out_dir or work_folder(spark, "stream_daily_activity", base_dir)
     t = load_tables(spark, base_dir)
     hist.stream_daily_activity(
         spark, table_path(base_dir, "resolutions"), t.statuses, f"{folder}/tables", f"{folder}/checkpoint"
@@ -392,38 +388,25 @@ def stream_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return hist.read_daily_activity(spark, f"{folder}/tables")
 
 
-def stream_ingest_resolutions(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "stream_ingest_resolutions")
+def stream_ingest_resolutions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = out_dir or work_folder(spark, "stream_ingest_resolutions", base_dir)
     hist.stream_ingest_resolutions(
         spark, table_path(base_dir, "resolutions"), f"{folder}/tables", f"{folder}/checkpoint"
     )
     return hist.read_ingested(spark, f"{folder}/tables")
 
 
-def stream_send_log_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    folder = _stream_folder(spark, base_dir, "stream_send_log_state")
+def stream_send_log_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    folder = out_dir or work_folder(spark, "stream_send_log_state", base_dir)
     hist.stream_send_log_state(spark, table_path(base_dir, "send_log"), f"{folder}/state", f"{folder}/checkpoint")
     return hist.read_send_log_state(spark, f"{folder}/state")
 
 
-def upsert_latest_resolution(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Merges the whole history into the stored latest-entry table and reads it back.
-
-    The merge runs twice: replaying a batch must leave the table unchanged.
-    """
-    store = f"{_stream_folder(spark, base_dir, 'upsert_latest_resolution')}/latest"
-    history = load_tables(spark, base_dir).resolutions
-    hist.upsert_latest_resolution(spark, store, history)
-    hist.upsert_latest_resolution(spark, store, history)
-    return hist.read_latest_store(spark, store)
-
-
-def incremental_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
+def incremental_reminders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Drains new history into the snapshot, then runs the rules on it after draining."""
-    folder = _stream_folder(spark, base_dir, "incremental_reminders")
+    folder = out_dir or work_folder(spark, "incremental_reminders", base_dir)
     snapshot = f"{folder}/snapshot"
     hist.stream_latest_resolution(spark, table_path(base_dir, "resolutions"), snapshot, f"{folder}/checkpoint")
     tables = load_tables(spark, base_dir).replace(resolutions=hist.read_latest_snapshot(spark, snapshot))
-    out_dir = f"{folder}/run"
-    runs.run_reminders(spark, tables, out_dir, DEFAULT_AS_OF)
-    return runs.read_outbox(spark, out_dir, DEFAULT_AS_OF)
+    runs.run_reminders(spark, tables, f"{folder}/run", DEFAULT_AS_OF)
+    return runs.read_outbox(spark, f"{folder}/run", DEFAULT_AS_OF)

@@ -56,7 +56,11 @@ def _first_or_value(key: str, target: str = "string") -> Column:
 
 def parse_settings(project_settings: DataFrame) -> DataFrame:
     """Adds ``doc`` (the parsed settings) and ``parsed`` (it is a JSON object)."""
-    doc = F.try_parse_json(F.col("settings"))
+    # A parser stops after the first value; as an element between others, text that goes on is an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), F.col("settings"), F.lit(',"end of settings"]')))
+    values = F.try_variant_get(whole, "$", "array<variant>")
+    complete = (F.size(values) == 2) & (F.try_variant_get(F.get(values, F.lit(1)), "$", "string") == "end of settings")
+    doc = F.when(complete, F.get(values, F.lit(0)))
     return project_settings.select("project_id", "settings", doc.alias("doc")).withColumn(
         "parsed",
         F.coalesce(F.schema_of_variant(_doc()).startswith("OBJECT"), F.lit(False)),
@@ -65,7 +69,10 @@ def parse_settings(project_settings: DataFrame) -> DataFrame:
 
 def _owner_switch() -> Column:
     """The owner switch: on only for ``true`` or ``[true]``; false, null or absent is off."""
-    return F.coalesce(_first_or_value("self_send", "boolean"), F.lit(False))
+    values = _get("$.self_send", "array<variant>")
+    value = F.when(F.size(values) == 1, values[0]).when(values.isNull(), _get("$.self_send", "variant"))
+    is_boolean = F.schema_of_variant(value) == F.lit("BOOLEAN")
+    return F.coalesce(F.when(is_boolean, F.try_variant_get(value, "$", "boolean")), F.lit(False))
 
 
 def unpack_owner_rules(project_settings: DataFrame) -> DataFrame:

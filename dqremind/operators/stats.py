@@ -121,8 +121,8 @@ def status_transitions(resolutions: DataFrame, statuses: DataFrame) -> DataFrame
     )
 
 
-def approx_distinct_authors(resolutions: DataFrame, statuses: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct authors per project (HyperLogLog++, relative error ``rsd``).
+def approx_distinct_authors(resolutions: DataFrame, statuses: DataFrame, log2_buckets: int = 14) -> DataFrame:
+    """Estimated distinct authors per project (a HyperLogLog sketch, exact for small counts).
 
     Copies of an entry have the same author, so no de-duplication is needed:
     the sketch is merged map-side and only sketches are shuffled.
@@ -131,7 +131,7 @@ def approx_distinct_authors(resolutions: DataFrame, statuses: DataFrame, rsd: fl
         statuses.select("status_id", "project_id"), "status_id"
     )
     return known.groupBy("project_id").agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("authors_estimate")
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log2_buckets)).cast("double").alias("authors_estimate")
     )
 
 

@@ -65,12 +65,12 @@ def run_reminders(
     # feed all three outputs; keep them instead of recomputing per write.
     awaiting = run.awaiting.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        sinks.write_outbox(run.outbox, folders.outbox)
-        sinks.write_undeliverable(run.undeliverable, folders.undeliverable)
+        sinks.write_outbox(run.outbox, folders.outbox, as_of)
+        sinks.write_undeliverable(run.undeliverable, folders.undeliverable, as_of)
         # The stamps are computed from the log folder they are written to;
         # a reliable checkpoint stores them first and cuts that dependency.
         stamps = run.state_updates.checkpoint(eager=True)
-        sinks.write_send_log(stamps, folders.send_log)
+        sinks.write_send_log(stamps, folders.send_log, as_of)
     finally:
         awaiting.unpersist()
     return run

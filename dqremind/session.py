@@ -42,10 +42,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_folder(spark: SparkSession, job: str, key: str) -> str:
-    """A stable folder for ``job`` run over input ``key`` below the checkpoint folder.
+    """The folder of ``job`` run over input ``key``, for calls that name no output folder.
 
-    The same job over the same input reuses its folder, so a retry replaces
-    its own outputs instead of adding new ones.
+    Within a session, the same job over the same input reuses its folder. A job whose state
+    should outlive the session, such as a scheduled run, needs an output folder of its own.
     """
     token = hashlib.sha1(key.encode("utf-8")).hexdigest()[:12]
-    return os.path.join(checkpoint_root(spark), "dq-reminders", job, token)
+    return os.path.join(checkpoint_root(spark), "dq-reminders", spark.sparkContext.applicationId, job, token)

@@ -8,8 +8,7 @@ rows are quarantined, since there is no way to tell which one is right.
 
 Exact repeats are removed first, merged map-side before any shuffle, so a
 large group of copies never reaches one task; the remaining distinct
-versions are then counted per key. Rows with a null key are quarantined
-before that count, so they cannot pile up in a single group.
+versions are then counted per key, those that are rejected for other reasons included.
 """
 
 from __future__ import annotations
@@ -53,20 +52,15 @@ def _first_reason(checks: list[tuple[Column, str]]) -> Column:
 def _split(
     df: DataFrame, cols: list[str], key: list[str] | None, checks: list[tuple[Column, str]]
 ) -> Loaded:
-    """Quarantines rows failing ``checks``, collapses repeats and quarantines key conflicts."""
-    reason = _first_reason(checks)
-    flagged = df.withColumn("reason", reason)
-    rejected = flagged.where(F.col("reason").isNotNull())
-    good = flagged.where(F.col("reason").isNull()).drop("reason")
-    distinct = good.dropDuplicates(cols)
-    if key is None:
-        return Loaded(distinct.select(*cols), rejected.select(*cols, "reason"))
-    # Repeats are merged map-side by the de-duplication, so a key has only
-    # its distinct versions left when it is counted.
-    versions = distinct.withColumn("versions", F.count(F.lit(1)).over(Window.partitionBy(*key)))
-    clean = versions.where(F.col("versions") == 1).select(*cols)
-    conflicted = versions.where(F.col("versions") > 1).select(*cols, F.lit("conflict").alias("reason"))
-    return Loaded(clean, rejected.select(*cols, "reason").unionByName(conflicted))
+    """Quarantines rows failing ``checks`` and all rows of a key whose rows differ; collapses repeats."""
+    flagged = df.withColumn("reason", _first_reason(checks)).select(*cols, "reason")
+    # Repeats are merged map-side, so a key has only its distinct versions left when it is counted.
+    distinct = flagged.dropDuplicates(cols)
+    if key is not None:
+        versions = F.count(F.lit(1)).over(Window.partitionBy(*key))
+        conflict = F.when(F.col(key[0]).isNotNull() & (F.col("versions") > 1), F.lit("conflict"))
+        distinct = distinct.withColumn("versions", versions).withColumn("reason", F.coalesce("reason", conflict))
+    return Loaded(distinct.where("reason IS NULL").select(*cols), distinct.where("reason IS NOT NULL").select(*cols, "reason"))
 
 
 def _missing(col: str) -> tuple[Column, str]:
@@ -101,7 +95,9 @@ def clean_user_accounts(raw: DataFrame) -> Loaded:
     """
     cols = _columns(schemas.USER_ACCOUNTS)
     by_id = _split(raw, cols, ["user_id"], [_missing("user_id"), _missing("username")])
-    holders = by_id.clean.groupBy("username").agg(F.count("*").alias("holders"))
+    # An account that is itself in conflict still holds its username.
+    held = raw.where("user_id IS NOT NULL AND username IS NOT NULL").select("user_id", "username").distinct()
+    holders = held.groupBy("username").agg(F.count("*").alias("holders"))
     marked = by_id.clean.join(holders, "username").select(*cols, "holders")
     ambiguous = marked.where(F.col("holders") > 1).select(*cols, F.lit("ambiguous_username").alias("reason"))
     clean = marked.where(F.col("holders") == 1).select(*cols)
@@ -127,23 +123,7 @@ def clean_project_settings(raw: DataFrame) -> Loaded:
         (F.col("doc").isNull(), "invalid_json"),
         (~F.col("parsed"), "not_object"),
     ]
-    cols = _columns(schemas.PROJECT_SETTINGS)
-    reason = _first_reason(checks)
-    flagged = parsed.withColumn("reason", reason)
-    rejected = flagged.where(F.col("reason").isNotNull()).select(*cols, "reason")
-    good = flagged.where(F.col("reason").isNull()).select(*cols)
-    return _settings_split(good, rejected, cols)
-
-
-def _settings_split(good: DataFrame, rejected: DataFrame, cols: list[str]) -> Loaded:
-    versions = good.groupBy("project_id").agg(F.collect_set("settings").alias("versions"))
-    clean = versions.where(F.size("versions") == 1).select("project_id", F.col("versions")[0].alias("settings"))
-    # A conflicting project loses all of its rows, including unreadable ones.
-    conflicted_ids = versions.where(F.size("versions") > 1).select("project_id")
-    conflicts = versions.where(F.size("versions") > 1).select(
-        "project_id", F.explode("versions").alias("settings"), F.lit("conflict").alias("reason")
-    )
-    return Loaded(clean.select(*cols), rejected.join(conflicted_ids, "project_id", "left_anti").unionByName(conflicts))
+    return _split(parsed, _columns(schemas.PROJECT_SETTINGS), ["project_id"], checks)
 
 
 def clean_send_log(raw: DataFrame) -> Loaded:

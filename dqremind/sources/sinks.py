@@ -1,8 +1,8 @@
 """Writing run outputs so that a retried run replaces only its own rows.
 
-Outputs are partitioned by the run's ``as_of``. Writes use dynamic
-partition overwrite: a retry with the same ``as_of`` rewrites that one
-partition and leaves every other run untouched.
+Outputs are partitioned by the run's ``as_of``. A run overwrites the folder
+of its own partition, also when it has no rows, so a retry clears what an
+earlier attempt left and every other run stays untouched.
 """
 
 from __future__ import annotations
@@ -18,14 +18,10 @@ from dqremind import schemas
 from dqremind.functions import ts_literal
 
 
-def write_run_partition(df: DataFrame, path: str, partition_col: str = "as_of") -> None:
-    """Replaces the partitions present in ``df`` under ``path``; keeps all others."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+def write_run_partition(df: DataFrame, path: str, as_of: str | _dt.datetime) -> None:
+    """Replaces the rows of the run at ``as_of`` under ``path``; keeps all others."""
+    time = str(as_of).replace("T", " ").replace(":", "%3A")
+    df.drop("as_of").write.mode("overwrite").parquet(f"{path}/as_of={time}")
 
 
 def read_run_table(
@@ -38,18 +34,18 @@ def read_run_table(
     return df
 
 
-def write_outbox(outbox: DataFrame, path: str) -> None:
+def write_outbox(outbox: DataFrame, path: str, as_of: str | _dt.datetime) -> None:
     """Writes a run's messages; a retry with the same ``as_of`` replaces its own run."""
-    write_run_partition(outbox.select(*schemas.OUTBOX_COLUMNS), path)
+    write_run_partition(outbox.select(*schemas.OUTBOX_COLUMNS), path, as_of)
 
 
-def write_undeliverable(undeliverable: DataFrame, path: str) -> None:
-    write_run_partition(undeliverable.select(*schemas.UNDELIVERABLE_COLUMNS), path)
+def write_undeliverable(undeliverable: DataFrame, path: str, as_of: str | _dt.datetime) -> None:
+    write_run_partition(undeliverable.select(*schemas.UNDELIVERABLE_COLUMNS), path, as_of)
 
 
-def write_send_log(updates: DataFrame, path: str) -> None:
+def write_send_log(updates: DataFrame, path: str, as_of: str | _dt.datetime) -> None:
     """Appends a run's send stamps; a retry replaces rather than repeats them."""
-    write_run_partition(updates.select(*schemas.SEND_LOG_COLUMNS), path)
+    write_run_partition(updates.select(*schemas.SEND_LOG_COLUMNS), path, as_of)
 
 
 def read_send_log(spark: SparkSession, path: str) -> DataFrame:
