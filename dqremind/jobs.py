@@ -25,6 +25,7 @@ from dqremind.operators import roster as ros
 from dqremind.operators import rules as rul
 from dqremind.operators import state as st
 from dqremind.operators import stats as sts
+from dqremind.operators import trends as trd
 from dqremind.plans import reminders as rem
 from dqremind.plans import run as runs
 from dqremind.session import work_folder
@@ -34,6 +35,7 @@ from dqremind.streaming import history as hist
 
 DEFAULT_AS_OF = "2026-07-01 12:30:45"
 DEFAULT_REPLAY_END = "2026-07-02 12:30:45"
+HISTORY_DAYS = 30
 
 
 def _run(spark: SparkSession, base_dir: str, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> rem.ReminderRun:
@@ -146,9 +148,36 @@ def open_age_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return sts.open_age_quantiles(t.resolutions, t.statuses, DEFAULT_AS_OF)
 
 
+# -- developments over time ----------------------------------------------------------
+def issue_age_buckets(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return trd.issue_age_buckets(t.projects, t.statuses, t.resolutions, DEFAULT_AS_OF)
+
+
+def response_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return trd.response_times(t.resolutions, t.statuses)
+
+
+def backlog_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each project's backlog on the days up to the default clock reading."""
+    t = load_tables(spark, base_dir)
+    end = _dt.datetime.fromisoformat(DEFAULT_AS_OF).date()
+    return trd.backlog_history(t.projects, t.statuses, t.resolutions, end - _dt.timedelta(days=HISTORY_DAYS), end)
+
+
+def reminder_response(spark: SparkSession, base_dir: str) -> DataFrame:
+    t = load_tables(spark, base_dir)
+    return trd.reminder_response(t.send_log, t.statuses, t.resolutions, DEFAULT_AS_OF)
+
+
 # -- rules ---------------------------------------------------------------------------
-def unpack_owner_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rul.unpack_owner_rules(load_tables(spark, base_dir).project_settings)
+def unpack_owner_rules(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Owner rules as text; settings that can't be read are written to the folder ``rejects``."""
+    out = out_dir or work_folder(spark, "unpack_owner_rules", base_dir)
+    settings = load_tables(spark, base_dir).project_settings
+    rul.rejected_settings(settings).write.mode("overwrite").parquet(f"{out}/rejects")
+    return rul.unpack_owner_rules(settings)
 
 
 def unpack_group_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,7 +215,8 @@ def rule_next_due(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def settings_audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    return rul.settings_audit(load_tables(spark, base_dir).project_settings)
+    t = load_tables(spark, base_dir)
+    return rul.settings_audit(t.project_settings, t.projects)
 
 
 def rule_problems(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -212,6 +242,11 @@ def deliverable_recipients(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).deliverable
 
 
+def rule_reach(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = _run(spark, base_dir)
+    return aud.rule_reach(r.group_rules, r.t.group_members, r.roster, r.t.user_accounts)
+
+
 def scope_to_audience(spark: SparkSession, base_dir: str) -> DataFrame:
     r = _run(spark, base_dir)
     return mat.scope_to_audience(r.awaiting, r.valid_rules, r.members)
@@ -262,17 +297,41 @@ def group_state_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).group_state
 
 
-def send_log_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
-    return st.send_log_snapshot(load_tables(spark, base_dir).send_log, DEFAULT_AS_OF)
+def send_log_snapshot(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Brings the stored last send of every rule up to date and reads it."""
+    out = out_dir or work_folder(spark, "send_log_snapshot", base_dir)
+    found = st.send_log_snapshot(load_tables(spark, base_dir).send_log, as_of)
+    stored = sinks.read_state_before(spark, out, schemas.RULE_STATE, as_of)
+    if stored is not None:
+        found = st.merge_send_state(stored.drop("as_of"), found)
+    sinks.write_run_partition(found, out, as_of)
+    return sinks.read_run_table(spark, out, schemas.RULE_STATE, as_of).drop("as_of")
+
+
+def save_send_times(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Writes every rule's last send time back into the settings store and reads the store."""
+    store = out_dir or work_folder(spark, "save_send_times", base_dir)
+    runs.save_send_times(spark, load_tables(spark, base_dir), store, as_of)
+    return sinks.read_run_table(spark, store, schemas.SAVED_SETTINGS, as_of).drop("as_of")
 
 
 # -- runs ------------------------------------------------------------------------------------
-def owner_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).owner_outbox
+def owner_reminders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The owner path alone: writes messages, undeliverable people and stamps, returns the messages."""
+    out_dir = out_dir or work_folder(spark, "owner_reminders", base_dir)
+    runs.run_reminders(spark, load_tables(spark, base_dir), out_dir, DEFAULT_AS_OF, path="owner")
+    return runs.read_outbox(spark, out_dir, DEFAULT_AS_OF)
 
 
-def group_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _run(spark, base_dir).group_outbox
+def group_reminders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The group path alone: writes messages, undeliverable people and stamps, returns the messages."""
+    out_dir = out_dir or work_folder(spark, "group_reminders", base_dir)
+    runs.run_reminders(spark, load_tables(spark, base_dir), out_dir, DEFAULT_AS_OF, path="group")
+    return runs.read_outbox(spark, out_dir, DEFAULT_AS_OF)
 
 
 def undeliverable_recipients(spark: SparkSession, base_dir: str) -> DataFrame:

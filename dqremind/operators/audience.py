@@ -49,3 +49,24 @@ def member_audience(audience: DataFrame, roster: DataFrame) -> DataFrame:
 def deliverable_recipients(members: DataFrame) -> DataFrame:
     """Audience members on the roster whose address is neither null nor empty."""
     return members.where(nonempty(F.col("email")))
+
+
+def rule_reach(group_rules: DataFrame, group_members: DataFrame, roster: DataFrame, user_accounts: DataFrame) -> DataFrame:
+    """Per stored group rule: people it names, those on the roster, those with an address, and listed names without an account."""
+    rule = ["project_id", "rule_id"]
+    people = rule_audience(group_rules, group_members).join(roster, ["project_id", "username"], "left")
+    # A name that several accounts hold counts once.
+    people = people.groupBy(*rule, "username").agg(
+        F.bool_or(F.col("user_id").isNotNull()).alias("on_roster"), F.bool_or(nonempty(F.col("email"))).alias("mailable")
+    )
+    counts = people.groupBy(*rule).agg(
+        F.count("*").alias("audience"), F.count_if("on_roster").alias("on_roster"), F.count_if("mailable").alias("mailable")
+    )
+    listed = group_rules.select(*rule, F.explode("usernames").alias("username"))
+    unknown = listed.join(user_accounts.select("username"), "username", "left_anti")
+    unknown = unknown.groupBy(*rule).agg(F.array_sort(F.collect_set("username")).alias("unknown_names"))
+    return group_rules.select(*rule).join(counts, rule, "left").join(unknown, rule, "left").select(
+        *rule,
+        *[F.coalesce(F.col(n), F.lit(0)).cast("bigint").alias(n) for n in ("audience", "on_roster", "mailable")],
+        F.coalesce("unknown_names", F.array().cast("array<string>")).alias("unknown_names"),
+    )

@@ -68,9 +68,9 @@ def parse_settings(project_settings: DataFrame) -> DataFrame:
 
 
 def _owner_switch() -> Column:
-    """The owner switch: on only for ``true`` or ``[true]``; false, null or absent is off."""
+    """The owner switch: on only for ``true`` or a list that begins with ``true``."""
     values = _get("$.self_send", "array<variant>")
-    value = F.when(F.size(values) == 1, values[0]).when(values.isNull(), _get("$.self_send", "variant"))
+    value = F.when(values.isNotNull(), F.get(values, F.lit(0))).otherwise(_get("$.self_send", "variant"))
     is_boolean = F.schema_of_variant(value) == F.lit("BOOLEAN")
     return F.coalesce(F.when(is_boolean, F.try_variant_get(value, "$", "boolean")), F.lit(False))
 
@@ -87,6 +87,11 @@ def unpack_owner_rules(project_settings: DataFrame) -> DataFrame:
     )
 
 
+def rejected_settings(project_settings: DataFrame) -> DataFrame:
+    """The settings rows that hold no JSON object and therefore no rules."""
+    return parse_settings(project_settings).where(~F.col("parsed")).select("project_id", "settings")
+
+
 def _element(key: str, target: str) -> Column:
     """Element ``rule_id`` of the group list ``key`` (null when the list is short or absent)."""
     items = _get(f"$.{key}", "array<variant>")
@@ -318,8 +323,11 @@ def rule_next_due(
     return owner_rows.unionByName(group_rows)
 
 
-def settings_audit(project_settings: DataFrame) -> DataFrame:
-    """Per settings row: does it parse, how many group rules, what will be ignored."""
+def settings_audit(project_settings: DataFrame, projects: DataFrame) -> DataFrame:
+    """Per settings row: does it parse, how many group rules, what will be ignored.
+
+    All rules of a disabled or unknown project are ignored.
+    """
     parsed = parse_settings(project_settings)
     hour_text = _first_or_value("self_hour")
     hour_digits = F.regexp_extract(hour_text, r"^\s*([+-]?[0-9]+)", 1)
@@ -334,7 +342,8 @@ def settings_audit(project_settings: DataFrame) -> DataFrame:
         ragged = ragged | F.coalesce(length != n_rules, F.lit(False))
 
     rules = normalize_group_rules(unpack_group_rules(project_settings))
-    invalid = rules.where(~is_complete_rule()).groupBy("project_id").agg(
+    valid = valid_group_rules(rules, projects).select("project_id", "rule_id")
+    invalid = rules.join(valid, ["project_id", "rule_id"], "left_anti").groupBy("project_id").agg(
         F.count("*").cast("int").alias("invalid_rules")
     )
     audit = parsed.select(
@@ -354,3 +363,51 @@ def settings_audit(project_settings: DataFrame) -> DataFrame:
         "ragged",
         F.when(F.col("parsed"), F.coalesce("invalid_rules", F.lit(0))).alias("invalid_rules"),
     )
+
+
+def with_send_times(project_settings: DataFrame, send_times: DataFrame) -> DataFrame:
+    """The settings store with new last send times (``project_id``, ``kind``, ``rule_id``, ``sent``).
+
+    Returns one row per settings row: the owner rule's and the group rules' send times as text, and
+    the settings with the new times in place. Settings without a new time stay exactly as stored.
+    """
+    text = F.substring(F.max("sent").cast("string"), 1, 16)
+    times = send_times.groupBy("project_id", "kind", "rule_id").agg(text.alias("time"))
+    is_group = F.col("kind") == "group"
+    times = times.groupBy("project_id").agg(
+        F.max(F.when(~is_group, F.col("time"))).alias("owner_time"),
+        F.map_from_entries(F.collect_list(F.when(is_group, F.struct("rule_id", "time")))).alias("group_times"),
+    )
+    stored = _get("$.sent", "array<variant>")
+    n_rules = F.coalesce(F.size(_get("$.frequency", "array<variant>")), F.lit(0))
+
+    def each(count: Column, value) -> Column:
+        places = F.when(count > 0, F.sequence(F.lit(0), F.greatest(count, F.lit(1)) - 1)).otherwise(F.array().cast("array<int>"))
+        return F.transform(places, value)
+
+    def new_time(rule_id: Column) -> Column:
+        return F.try_element_at("group_times", rule_id)
+
+    new_list = each(
+        F.greatest(n_rules, F.coalesce(F.size(stored), F.lit(0))),
+        lambda i: F.coalesce(new_time(i).cast("variant"), F.get(stored, i)),
+    )
+    has_group_times = F.coalesce(F.size("group_times") > 0, F.lit(False))
+    has_owner_time = F.col("owner_time").isNotNull()
+    nothing = F.create_map().cast("map<string,variant>")
+    kept = F.map_filter(
+        _get("$", "map<string,variant>"),
+        lambda k, v: ~((has_owner_time & (k == "self_sent")) | (has_group_times & (k == "sent"))),
+    )
+    updated = F.map_concat(
+        kept,
+        F.when(has_owner_time, F.create_map(F.lit("self_sent"), F.col("owner_time").cast("variant"))).otherwise(nothing),
+        F.when(has_group_times, F.create_map(F.lit("sent"), new_list.cast("variant"))).otherwise(nothing),
+    )
+    old_text = lambda i: F.try_variant_get(F.get(stored, i), "$", "string")
+    return parse_settings(project_settings).join(times, "project_id", "left").select(
+        "project_id",
+        F.when(F.col("parsed"), F.coalesce("owner_time", _first_or_value("self_sent"))).alias("self_sent"),
+        F.when(F.col("parsed"), each(n_rules, lambda i: F.coalesce(new_time(i), old_text(i)))).alias("sent"),
+        F.when(F.col("parsed") & (has_owner_time | has_group_times), F.to_json(updated)).otherwise(F.col("settings")).alias("settings"),
+    )

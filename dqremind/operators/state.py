@@ -47,3 +47,10 @@ def send_log_snapshot(send_log: DataFrame, as_of: str | _dt.datetime) -> DataFra
         .groupBy("project_id", "kind", "rule_id")
         .agg(F.max("as_of").alias("last_as_of"), F.max("sent").alias("sent"))
     )
+
+
+def merge_send_state(stored: DataFrame, new: DataFrame) -> DataFrame:
+    """One row per rule with the later times of two states; merging one twice changes nothing."""
+    return stored.unionByName(new).groupBy("project_id", "kind", "rule_id").agg(
+        F.max("last_as_of").alias("last_as_of"), F.max("sent").alias("sent")
+    )

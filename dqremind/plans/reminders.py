@@ -302,6 +302,15 @@ class ReminderRun:
     def state_updates(self) -> DataFrame:
         return self.owner_state.unionByName(self.group_state).select(*SEND_LOG_COLUMNS)
 
+    @cached_property
+    def send_times(self) -> DataFrame:
+        """Every rule's last send after this run, as far as this run or the log knows it."""
+        key = ["project_id", "kind", "rule_id"]
+        stamped = self.state_updates.select(*key, F.col("sent").alias("stamped"))
+        logged = F.when(F.col("from_log"), F.col("sent"))
+        times = self.last_sent.join(stamped, key, "left").select(*key, F.coalesce("stamped", logged).alias("sent"))
+        return times.where("sent IS NOT NULL")
+
     def _outbox(self, rows: DataFrame, kind: str, rule_id) -> DataFrame:
         m = self.messages
         return rows.select(

@@ -15,10 +15,10 @@ import datetime as _dt
 import os
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from dqremind import schemas
+from dqremind.operators.rules import with_send_times
 from dqremind.plans.reminders import MessageSettings, ReminderRun
 from dqremind.sources import sinks
 from dqremind.sources.tables import TrackerTables
@@ -57,22 +57,21 @@ def run_reminders(
     out_dir: str,
     as_of: str | _dt.datetime,
     messages: MessageSettings | None = None,
+    path: str | None = None,
 ) -> ReminderRun:
-    """Evaluates one run at ``as_of`` and writes outbox, undeliverable and send stamps."""
+    """Evaluates one run at ``as_of`` and writes outbox, undeliverable and send stamps.
+
+    ``path`` is ``owner`` or ``group`` to run only that path.
+    """
     folders = RunFolders(out_dir)
     run = ReminderRun(with_written_log(spark, tables, folders), as_of, messages)
-    # The awaiting issues come from the one large aggregation of the run and
-    # feed all three outputs; keep them instead of recomputing per write.
-    awaiting = run.awaiting.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        sinks.write_outbox(run.outbox, folders.outbox, as_of)
-        sinks.write_undeliverable(run.undeliverable, folders.undeliverable, as_of)
-        # The stamps are computed from the log folder they are written to;
-        # a reliable checkpoint stores them first and cuts that dependency.
-        stamps = run.state_updates.checkpoint(eager=True)
-        sinks.write_send_log(stamps, folders.send_log, as_of)
-    finally:
-        awaiting.unpersist()
+    part = f"{path}_" if path else ""
+    sinks.write_outbox(getattr(run, f"{part}outbox"), folders.outbox, as_of)
+    sinks.write_undeliverable(getattr(run, f"{part}undeliverable"), folders.undeliverable, as_of)
+    # The stamps are computed from the log folder they are written to;
+    # a reliable checkpoint stores them first and cuts that dependency.
+    stamps = getattr(run, f"{part}state" if path else "state_updates").checkpoint(eager=True)
+    sinks.write_send_log(stamps, folders.send_log, as_of)
     return run
 
 
@@ -121,3 +120,12 @@ def reminder_schedule_replay(
         run_reminders(spark, tables, out_dir, as_of, messages)
     outbox = read_outbox(spark, out_dir)
     return outbox.where(outbox.as_of.isin([t.isoformat(sep=" ") for t in times]))
+
+
+def save_send_times(spark: SparkSession, tables: TrackerTables, store: str, as_of: str | _dt.datetime) -> None:
+    """Writes the settings with every rule's last send, starting from what the run before wrote to ``store``."""
+    saved = sinks.read_state_before(spark, store, schemas.SAVED_SETTINGS, as_of)
+    if saved is not None:
+        tables = tables.replace(project_settings=saved.select("project_id", "settings"))
+    run = ReminderRun(tables, as_of)
+    sinks.write_run_partition(with_send_times(tables.project_settings, run.send_times), store, as_of)

@@ -165,3 +165,26 @@ SEND_STATE = T.StructType(
 )
 
 LATEST_STORE = T.StructType(RESOLUTIONS.fields + [T.StructField("bucket", T.IntegerType())])
+
+# The settings store as runs write it back, one partition per run.
+SAVED_SETTINGS = T.StructType(
+    [
+        T.StructField("as_of", T.TimestampNTZType()),
+        T.StructField("project_id", T.LongType()),
+        T.StructField("self_sent", T.StringType()),
+        T.StructField("sent", T.ArrayType(T.StringType())),
+        T.StructField("settings", T.StringType()),
+    ]
+)
+
+# The last send of every rule, one partition per run.
+RULE_STATE = T.StructType(
+    [
+        T.StructField("as_of", T.TimestampNTZType()),
+        T.StructField("project_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("rule_id", T.IntegerType()),
+        T.StructField("last_as_of", T.TimestampNTZType()),
+        T.StructField("sent", T.TimestampNTZType()),
+    ]
+)

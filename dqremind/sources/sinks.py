@@ -55,8 +55,17 @@ def read_send_log(spark: SparkSession, path: str) -> DataFrame:
 def read_if_present(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
     """The parquet table at ``path`` with ``schema``, or None when nothing was written there yet."""
     try:
-        df = spark.read.schema(schema).parquet(path)
-        df.inputFiles()  # lists the folder now, so a missing path fails here
-        return df.select(*[f.name for f in schema.fields])
-    except AnalysisException:
+        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
+
+
+def read_state_before(spark: SparkSession, path: str, schema: T.StructType, as_of: str | _dt.datetime) -> DataFrame | None:
+    """What the last run before ``as_of`` wrote under ``path``, or None when there was none."""
+    states = read_if_present(spark, path, schema)
+    if states is None:
+        return None
+    last = states.where(F.col("as_of") < ts_literal(as_of)).agg(F.max("as_of")).first()[0]
+    return None if last is None else states.where(F.col("as_of") == ts_literal(last))
