@@ -24,6 +24,7 @@ CHAIN = 32
 # For each language, so many short stretches of labelled texts are learned from.
 STRETCHES = 1500
 STRETCH_WORDS = 12
+SHARES = 64
 LONGEST_WORD = 60
 SLOTS = 1 << 16
 UNKNOWN = "und"
@@ -182,7 +183,12 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def learn_languages(documents: DataFrame) -> LanguageModel:
     """Fits a model to the rows with a text and a ``lang``: a bounded number of stretches of each language."""
     drawn = documents.where("text IS NOT NULL AND lang IS NOT NULL").select("text", "lang").mapInArrow(_stretches, "lang string, stretch string, draw long")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw", "stretch"))
+    # The first of a language are among the first of its shares, so no task sorts a whole language.
+    order = ["draw", "stretch"]
+    shared = drawn.withColumn("share", F.pmod(F.monotonically_increasing_id(), F.lit(SHARES)))
+    first = F.row_number().over(Window.partitionBy("lang", "share").orderBy(*order))
+    drawn = shared.withColumn("place", first).where(F.col("place") <= STRETCHES)
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     sample = drawn.withColumn("place", place).where(F.col("place") <= STRETCHES).orderBy("lang", "place").toArrow()
     languages, stretches = sample.column("lang").to_pylist(), sample.column("stretch").to_pylist()
     model = LanguageModel(sorted(set(languages)))
