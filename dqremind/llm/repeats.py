@@ -8,14 +8,15 @@ Only suffixes that may repeat are kept. In every 50 bytes, the 24 bytes with the
 hash are the anchor; equal strings have equal anchors. One scan finds the anchors that
 several documents have and marks them in a bit table of fixed size, which only ever lets
 too many through. A second scan sends the stretches around marked anchors to the tasks
-that own these anchors, in batches by doc_id. Each task keeps a logarithmic family of
-arrays: a batch of new suffixes becomes an array of its own, is held against all
-existing ones, and arrays of about one size are merged.
+that own these anchors, in batches by doc_id. Each task takes its anchors in several
+shares, one after the other, and keeps a logarithmic family of arrays for the share at
+hand: a batch of new suffixes becomes an array of its own, is held against all existing
+ones, and arrays of about one size are merged.
 """
 
 from __future__ import annotations
 
-import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -36,6 +37,8 @@ TABLE_BITS = 27
 SEEN_BITS = 26
 PIECE_BYTES = 1 << 20
 BATCHES = 8
+# A task holds the suffixes of one share of its anchors at a time.
+SHARES = 4
 NO_ID = np.iinfo(np.int64).max
 _FACTOR = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -153,8 +156,8 @@ def _runs(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(change == 1), np.flatnonzero(change == -1) - 1
 
 
-def _send_stretches(table, tasks: int, limits: np.ndarray):
-    """The stretches around marked anchors, for the task that owns the anchor, packed by batch.
+def _send_stretches(table, shares: int, limits: np.ndarray):
+    """The stretches around marked anchors, for the share that has the anchor, packed by batch.
 
     What an earlier text of the same piece has is settled here: such stretches go out as
     ranges to remove, so a string that very many texts have is sent once a piece.
@@ -182,7 +185,7 @@ def _send_stretches(table, tasks: int, limits: np.ndarray):
             head = np.flatnonzero(cut)
             tail = np.append(head[1:], len(starts)) - 1
             done = settled[head]
-            owner = np.where(done, piece[head] % tasks, (keys[anchors[head]] % np.uint64(tasks)).astype(np.int64))
+            owner = np.where(done, piece[head] % shares, (keys[anchors[head]] % np.uint64(shares)).astype(np.int64))
             level = np.where(done, -1, np.searchsorted(limits, own[head], side="right"))
             group = owner * (BATCHES + 2) + level + 1
             order = np.argsort(group, kind="stable")
@@ -199,16 +202,29 @@ def _send_stretches(table, tasks: int, limits: np.ndarray):
                 "sizes": size.astype(np.int32),
             }
             edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group)).tolist()
-            out = {name: [x[a:b].tobytes() for a, b in zip(edges, edges[1:])] for name, x in columns.items()}
-            out["data"] = [sent[filled[a] : filled[b]].tobytes() for a, b in zip(edges, edges[1:])]
-            out["task"], out["batch"] = group[edges[:-1]] // (BATCHES + 2), group[edges[:-1]] % (BATCHES + 2) - 1
+            out = {name: [_pack(x[a:b]) for a, b in zip(edges, edges[1:])] for name, x in columns.items()}
+            out["data"] = [_pack(sent[filled[a] : filled[b]]) for a, b in zip(edges, edges[1:])]
+            out["n"], out["n_bytes"] = np.diff(edges), np.diff(filled[edges])
+            out["share"], out["batch"] = group[edges[:-1]] // (BATCHES + 2), group[edges[:-1]] % (BATCHES + 2) - 1
             yield pa.RecordBatch.from_pydict(out, _SENT)
 
     return send
 
 
-_PACKED = ("docs", "text_keys", "starts", "sizes", "data")
-_SENT = pa.schema([("task", pa.int64()), ("batch", pa.int64()), *((name, pa.binary()) for name in _PACKED)])
+def _pack(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
+
+
+def _unpack(rows: list[dict], name: str, kind: type, count: str) -> np.ndarray:
+    """One packed column of several rows, each with its number of values in ``count``."""
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(pa.decompress(r[name], r[count] * size, codec="zstd", asbytes=True) for r in rows), kind)
+
+
+_SENT = pa.schema([
+    ("share", pa.int64()), ("batch", pa.int64()), ("n", pa.int64()), ("n_bytes", pa.int64()),
+    *((name, pa.binary()) for name in ("docs", "text_keys", "starts", "sizes", "data")),
+])
 _FOUND = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int32()), ("starts", pa.binary()), ("ends", pa.binary())])
 
 
@@ -251,26 +267,22 @@ class SuffixLevels:
 
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Holds stretches against those of smaller documents. They come batch by batch, in order of doc_id."""
-    index, waiting, now = SuffixLevels(), [], None
-    for batch in batches:
-        for row in batch.to_pylist():
-            if row["batch"] != now and waiting:
-                yield from _match_batch(index, waiting, now)
-                waiting = []
-            now = row["batch"]
-            waiting.append(row)
-    if waiting:
-        yield from _match_batch(index, waiting, now)
+    """Holds stretches against those of smaller documents. They come share by share, and in it in order of doc_id."""
+    index, last = SuffixLevels(), None
+    rows = (row for batch in batches for one in range(batch.num_rows) for row in batch.slice(one, 1).to_pylist())
+    for (share, number), group in itertools.groupby(rows, lambda row: (row["share"], row["batch"])):
+        if share != last:
+            index, last = SuffixLevels(), share
+        yield from _match_batch(index, list(group), number)
 
 
 def _match_batch(index: SuffixLevels, rows: list[dict], number: int) -> Iterator[pa.RecordBatch]:
-    docs, text_keys, place, size, data = (
-        np.frombuffer(b"".join(r[name] for r in rows), kind) for name, kind in zip(_PACKED, (np.int64, np.int32, np.int32, np.int32, np.uint8))
-    )
+    docs = _unpack(rows, "docs", np.int64, "n")
+    text_keys, place, size = (_unpack(rows, name, np.int32, "n") for name in ("text_keys", "starts", "sizes"))
     if number < 0:  # settled where they were read
         yield from _ranges(docs, text_keys, place.astype(np.int64), place.astype(np.int64) + size)
         return
+    data = _unpack(rows, "data", np.uint8, "n_bytes")
     begin = np.cumsum(size, dtype=np.int64) - size
     count = size.astype(np.int64) - LENGTH + 1
     stretch = np.repeat(np.arange(len(size)), count)
@@ -344,9 +356,9 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     marked = {r["part"]: bytes(r["bits"]) for r in shared.collect()}
     table = spark.sparkContext.broadcast(b"".join(marked.get(k, bytes(size)) for k in range(1 << GROUP_BITS)))
     limits = np.unique(documents.approxQuantile("doc_id", [k / BATCHES for k in range(1, BATCHES)], 0.01))
-    packed = "task long, batch long, docs binary, text_keys binary, starts binary, sizes binary, data binary"
-    sent = texts.mapInArrow(_send_stretches(table, tasks, limits), packed)
-    found = sent.repartition(tasks, "task").sortWithinPartitions("batch").mapInArrow(_match, "doc_id long, text_key int, starts binary, ends binary")
+    packed = "share long, batch long, n long, n_bytes long, docs binary, text_keys binary, starts binary, sizes binary, data binary"
+    sent = texts.mapInArrow(_send_stretches(table, tasks * SHARES, limits), packed)
+    found = sent.repartition(tasks, "share").sortWithinPartitions("share", "batch").mapInArrow(_match, "doc_id long, text_key int, starts binary, ends binary")
     ranges = found.groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(F.collect_list(F.struct("starts", "ends")).alias("found"))
     ranges = stored(ranges, "repeated-ranges")
     same = (F.coalesce("doc_id", F.lit(int(NO_ID))) == F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
