@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqremind.llm.storage import stored
-from dqremind.llm.words import mixed, text_bytes
+from dqremind.llm.words import RangeHashes, mixed, text_bytes
 
 LENGTH = 50
 # Long enough to be rarely shared by chance, however large the corpus.
@@ -44,7 +44,7 @@ _FACTOR = 0x9E3779B97F4A7C15 | 1
 _CODES = np.random.default_rng(9).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
-def _rolling(data: np.ndarray, length: int) -> tuple[np.ndarray, dict[int, np.ndarray]]:
+def _rolling(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of every run of ``length`` bytes, from those of runs of 1, 2, 4, ... bytes."""
     power = lambda n: np.uint64(pow(_FACTOR, n, 1 << 64))
     runs = {1: _CODES[data]}
@@ -58,7 +58,7 @@ def _rolling(data: np.ndarray, length: int) -> tuple[np.ndarray, dict[int, np.nd
             part = runs[size][done : done + len(data) - length + 1]
             total = part if total is None else total * power(size) + part
             done += size
-    return mixed(total), runs
+    return mixed(total)
 
 
 def pieces(batches: Iterator[pa.RecordBatch], overlap: int = LENGTH - 1):
@@ -84,7 +84,7 @@ def pieces(batches: Iterator[pa.RecordBatch], overlap: int = LENGTH - 1):
 
 def _anchored(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The starts of all 50-byte strings within one text, where their anchors start, and all hashes of anchor size."""
-    keys, _ = _rolling(data, ANCHOR)
+    keys = _rolling(data, ANCHOR)
     # The low bits hold the place, so that the smallest number also tells where it stands.
     width = LENGTH - ANCHOR + 1
     order = (keys & ~np.uint64((1 << 24) - 1)) | np.arange(len(keys), dtype=np.uint64)
@@ -173,7 +173,7 @@ def _send_stretches(table, shares: int, limits: np.ndarray):
             starts, anchors = starts[marked], anchors[marked]
             if not len(starts):
                 continue
-            prints = _rolling(data, LENGTH)[0][starts]
+            prints = RangeHashes(data)(starts, starts + LENGTH)
             piece = np.searchsorted(bounds, starts, side="right") - 1
             own = ids[rows[piece]]
             order, first = _same(prints, own)
@@ -268,15 +268,16 @@ class SuffixLevels:
 
 def _match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Holds stretches against those of smaller documents. They come share by share, and in it in order of doc_id."""
-    index, last = SuffixLevels(), None
+    index, whole, last = SuffixLevels(), SuffixLevels(), None
     rows = (row for batch in batches for one in range(batch.num_rows) for row in batch.slice(one, 1).to_pylist())
     for (share, number), group in itertools.groupby(rows, lambda row: (row["share"], row["batch"])):
         if share != last:
-            index, last = SuffixLevels(), share
-        yield from _match_batch(index, list(group), number)
+            index, whole, last = SuffixLevels(), SuffixLevels(), share
+        yield from _match_batch(index, whole, list(group), number)
 
 
-def _match_batch(index: SuffixLevels, rows: list[dict], number: int) -> Iterator[pa.RecordBatch]:
+def _match_batch(index: SuffixLevels, whole: SuffixLevels, rows: list[dict], number: int) -> Iterator[pa.RecordBatch]:
+    """What earlier documents have of one batch. ``whole`` knows entire stretches, so that only new ones are taken apart."""
     docs = _unpack(rows, "docs", np.int64, "n")
     text_keys, place, size = (_unpack(rows, name, np.int32, "n") for name in ("text_keys", "starts", "sizes"))
     if number < 0:  # settled where they were read
@@ -284,16 +285,16 @@ def _match_batch(index: SuffixLevels, rows: list[dict], number: int) -> Iterator
         return
     data = _unpack(rows, "data", np.uint8, "n_bytes")
     begin = np.cumsum(size, dtype=np.int64) - size
+    copied = _held_against(whole, RangeHashes(data)(begin, begin + size), docs)
+    yield from _ranges(docs[copied], text_keys[copied], place[copied].astype(np.int64), place[copied].astype(np.int64) + size[copied])
+    docs, text_keys, place, size, begin = (x[~copied] for x in (docs, text_keys, place, size, begin))
+    if not len(docs):
+        return
     count = size.astype(np.int64) - LENGTH + 1
     stretch = np.repeat(np.arange(len(size)), count)
     offset = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
-    prints = _rolling(data, LENGTH)[0][begin[stretch] + offset]
-    own = docs[stretch]
-    order, first = _same(prints, own)
-    repeated = index.seen_before(prints, own)
-    repeated[order] |= own[order] > own[order][first]
-    new = first == np.arange(len(first))
-    index.add(prints[order][new], own[order][new])
+    at = begin[stretch] + offset
+    repeated = _held_against(index, RangeHashes(data)(at, at + LENGTH), docs[stretch])
     # One range for each run of repeated strings in a stretch.
     head, tail = _runs(repeated)
     breaks = np.flatnonzero(np.diff(stretch)) + 1
@@ -303,6 +304,16 @@ def _match_batch(index: SuffixLevels, rows: list[dict], number: int) -> Iterator
     yield from _ranges(docs[owner], text_keys[owner], place[owner] + offset[head], place[owner] + offset[tail] + LENGTH)
 
 
+def _held_against(index: SuffixLevels, prints: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which strings a smaller document has, in the index or in this batch, which then joins the index."""
+    order, first = _same(prints, docs)
+    repeated = index.seen_before(prints, docs)
+    repeated[order] |= docs[order] > docs[order][first]
+    new = first == np.arange(len(first))
+    index.add(prints[order][new], docs[order][new])
+    return repeated
+
+
 def _ranges(docs: np.ndarray, text_keys: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Ranges to remove, packed by text."""
     if not len(docs):
