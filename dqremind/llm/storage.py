@@ -8,14 +8,22 @@ from pyspark.sql import DataFrame
 
 from dqremind.session import checkpoint_root
 
+FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Writes ``df`` as a table of its own below the checkpoint folder and reads it back.
 
     Later steps start from the table, so a lost executor never repeats the work
-    behind it, and the planner knows the table's real size.
+    behind it, and the planner knows the table's real size. The shuffle files of that
+    work are deleted at once, as nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{checkpoint_root(spark)}/tables/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    before = spark.conf.get(FREE_SHUFFLES, "false")
+    spark.conf.set(FREE_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(FREE_SHUFFLES, before)
     return spark.read.schema(df.schema).parquet(path)
