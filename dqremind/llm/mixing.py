@@ -2,7 +2,8 @@
 
 A classifier learned from labelled rows says how likely a document belongs to each domain.
 Each document then gets a rate, the number of times it should be used, such that the
-expected tokens of the domains have the wanted shares. The rates start at one and follow
+expected tokens of the domains have the wanted shares. No rate is under one, so a mix never
+loses a document; scarce domains are repeated instead. The rates start at one and follow
 the projected gradient of a least-squares problem: each step sums up the domains' totals
 over all documents and moves every rate by the document's share in what is missing.
 """
@@ -66,11 +67,13 @@ def domain_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
     ``labelled`` (``domain``, ``text``) teaches the classifier; it should be a bounded sample.
     Returns one row per input row: ``doc_id``, ``text_key`` (a hash of the text), ``n_tokens``,
     ``domains`` (probability of each), ``rate`` and ``copies``, the rate as a whole number that
-    is right on average. The total is the least for which no domain has to shrink. A null or
-    empty text has no tokens and the rate one, or near it. Domains that are learned but not
-    targeted are to have no tokens; a target without documents can't be met and is left out.
-    Other columns are ignored.
+    is right on average. Both are at least one: the total is as large as the targets need for
+    that. Domains that are learned but not targeted keep their present share, and the others
+    divide the rest by their targets, which must be positive. A target without documents can't
+    be met and is left out. Other columns are ignored.
     """
+    if any(share <= 0 for share in targets.values()):
+        raise ValueError("Targets must be positive; filter the documents to leave out a domain.")
     domains, markers, weights, prior = _learn(labelled)
     kinds = range(len(domains))
     lowered = documents.select(
@@ -93,43 +96,71 @@ def domain_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, f
 
 
 def with_rates(documents: DataFrame, labelled: DataFrame, targets: dict[str, float]) -> DataFrame:
-    """The documents that are used at least once, with all columns and their ``rate`` and ``copies``.
+    """All documents, with all columns and their ``rate`` and ``copies``.
 
     Columns of these names that the documents already have are replaced.
     """
     rated = domain_rates(documents, labelled, targets).groupBy("doc_id", "text_key").agg(F.first("rate").alias("rate"), F.first("copies").alias("copies"))
     others = [F.col("row")[c].alias(c) for c in documents.columns if c not in ("rate", "copies")]
-    return join_rows(documents, rated, "inner").where("copies > 0").select(*others, "rate", "copies")
+    return join_rows(documents, rated, "inner").select(*others, "rate", "copies")
 
 
 def _fit(docs: DataFrame, domains: list[str], targets: dict[str, float]) -> Column:
     """The rate of a document as an expression of its domain probabilities."""
+    if not domains:
+        return F.lit(1.0)
     kinds = range(len(domains))
     part = lambda k: F.col(f"p{k}") * F.col("n_tokens")
-    sums = docs.agg(F.sum("n_tokens").alias("n"), *(F.sum(part(k) * F.col(f"p{j}")).alias(f"m{k}_{j}") for k in kinds for j in kinds)).first()
-    if not domains or not sums["n"]:
+    likeliest = F.array_position(F.array(*(F.col(f"p{k}") for k in kinds)), F.array_max(F.array(*(F.col(f"p{k}") for k in kinds))))
+    sums = docs.withColumn("top", likeliest).agg(
+        F.sum("n_tokens").alias("n"),
+        *(F.sum(part(k) * F.col(f"p{j}")).alias(f"m{k}_{j}") for k in kinds for j in kinds),
+        *(F.sum(F.when(F.col("top") == k + 1, part(j)).otherwise(0.0)).alias(f"g{k}_{j}") for k in kinds for j in kinds),
+    ).first()
+    if not sums["n"]:
         return F.lit(1.0)
-    spread = np.array([[sums[f"m{k}_{j}"] for j in kinds] for k in kinds]) / sums["n"]
+    table = lambda name: np.array([[sums[f"{name}{k}_{j}"] for j in kinds] for k in kinds]) / sums["n"]
+    spread = table("m")
     now = spread.sum(axis=1)
-    wanted = np.array([targets.get(d, 0.0) for d in domains]) * (now > 1e-9)
-    if not wanted.sum():
+    wanted, reachable = _wanted(now, np.array([targets.get(d, 0.0) for d in domains]), table("g"))
+    if not wanted.any():
         return F.lit(1.0)
-    wanted = wanted / wanted.sum()
-    wanted = wanted * max(now[wanted > 0] / wanted[wanted > 0])
     # Distances are measured relative to the domains' spread; a step of one then can't overshoot.
     scale = np.linalg.pinv(spread, rcond=1e-6, hermitian=True)
     rate = F.lit(1.0)
     for _ in range(STEPS):
+        if reachable:  # A domain that already has more can't shrink, so the total grows with it.
+            wanted = wanted * max(1.0, *(now[wanted > 0] / wanted[wanted > 0]))
         missing = wanted - now
         if np.abs(missing).max() < TOLERANCE:
             break
         move = reduce(lambda a, b: a + b, (F.col(f"p{k}") * float(x) for k, x in enumerate(scale @ missing)))
-        rate = F.greatest(F.lit(0.0), rate + move)
+        rate = F.greatest(F.lit(1.0), rate + move)
         found = docs.select("*", rate.alias("rate")).agg(*(F.sum(part(k) * F.col("rate")).alias(f"t{k}") for k in kinds)).first()
         now = np.array([found[f"t{k}"] for k in kinds]) / sums["n"]
     return rate
 
 
+def _wanted(now: np.ndarray, targets: np.ndarray, groups: np.ndarray) -> tuple[np.ndarray, bool]:
+    """The totals that the domains should get, relative to all present tokens, and whether rates of one or more reach them.
+
+    All totals are zero if there is no target to meet. ``groups`` has a row for the documents
+    likeliest of each domain, with their tokens by domain.
+    """
+    there = now > 1e-9
+    aimed = there & (targets > 0)
+    if not aimed.any():
+        return np.zeros(len(now)), False
+    shares = np.where(aimed, targets / targets[aimed].sum() * now[aimed].sum(), np.where(there, now, 0.0))
+    # One rate for each group would meet the shares; scaled so that the least of these is one, they set the total.
+    filled = groups.sum(axis=1) > 0
+    rates = np.linalg.lstsq(groups[filled].T, shares, rcond=1e-9)[0]
+    if rates.min() > 0 and np.allclose(groups[filled].T @ rates, shares, atol=TOLERANCE / 10):
+        return shares / rates.min(), True
+    # Domains that overlap this much come as near to their shares as rates of one or more allow.
+    return shares * max(now[there] / shares[there]), False
+
+
 def labelled_languages(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """A bounded sample of texts with their language, from documents that reviewers labelled as good."""
     good = labels.where("quality = 1 AND toxic = 0").select(F.col("doc_id").alias("good_id")).distinct()

@@ -65,6 +65,24 @@ def test_rates_meet_targets(spark, tables):
     assert rated.count() == documents.count() and rated.where("rate < 0").isEmpty()
 
 
+def test_mixing_loses_no_document(spark, tables):
+    documents, labels = spark.read.parquet(f"{tables}/documents.parquet"), spark.read.parquet(f"{tables}/labels.parquet")
+    mixed = mixing.with_rates(documents, mixing.labelled_languages(documents, labels), mixing.LANGUAGE_TARGETS)
+    assert mixed.count() == documents.count() and mixed.where("rate < 1 OR copies < 1").isEmpty()
+
+
+def test_languages_without_target_keep_their_share(spark):
+    # Sentences made up for the test.
+    texts = {"en": "the house of the people", "de": "das haus der leute dort", "it": "la casa della gente qui"}
+    rows = [(i, texts["en" if i < 300 else "de" if i < 400 else "it"]) for i in range(500)]
+    labelled = spark.createDataFrame([(k, t) for k, t in texts.items()] * 20, "domain string, text string")
+    mixed = mixing.with_rates(spark.createDataFrame(rows, "doc_id long, text string"), labelled, {"en": 0.5, "de": 0.5})
+    sums = {r.text: r.n for r in mixed.groupBy("text").agg(F.sum("rate").alias("n")).collect()}
+    assert mixed.count() == 500
+    for name, share in {"en": 0.4, "de": 0.4, "it": 0.2}.items():
+        assert abs(sums[texts[name]] / sum(sums.values()) - share) < 0.005
+
+
 def test_rates_of_odd_rows(spark):
     rows = [(1, None, 1.0), (2, "", 1.0), (3, "one of the kind", 1.0), (3, "one of the kind", 1.0), (None, "eine von den", 1.0)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, rate double")
