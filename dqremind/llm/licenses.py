@@ -1,10 +1,11 @@
 """Finding licence notices in documents by their likeness to templates.
 
-A text is taken line by line, and also paragraph by paragraph where a paragraph has
-several lines. Each passage is normalised to lower-case words and compared with a
-template by the Dice coefficient of their sets of word pairs. A coefficient of at least
-s is possible only if the smaller set has s / (2 - s) of the larger one's pairs, so a
-passage meets only the templates whose size allows it.
+A notice can stand anywhere: within a line, between other sentences or over several lines of
+a comment. Texts and templates are taken as lower-case words, and stretches of words are
+compared with a template by the Dice coefficient of their sets of word pairs. A coefficient
+of at least s is possible only with s / (2 - s) of the template's pairs, so a text without
+any of a few long pairs of a template is passed over, and only stretches between two shared
+pairs with enough others between them are compared.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 LEAST_DICE = 0.8
 
-# Common short notices and the permission texts of short licences, as their stewards publish them.
+# Common short notices, the permission texts of short licences and the openings of long ones, as their stewards publish them.
 NOTICES = {
     "MIT": [
         "Released under the MIT License.",
@@ -23,11 +24,13 @@ NOTICES = {
     ],
     "Apache-2.0": [
         "Licensed under the Apache License, Version 2.0.",
+        "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
     ],
     "GPL-3.0": [
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
     ],
     "ISC": [
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
@@ -35,9 +38,66 @@ NOTICES = {
     "BSD": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:",
     ],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.",
+        "GNU GENERAL PUBLIC LICENSE Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version.",
+    ],
+    "LGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+    ],
+    "AGPL-3.0": [
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
+        "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc. Everyone is permitted to copy and distribute verbatim copies of this license document, but changing it is not allowed.",
+    ],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, Version 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.",
+    ],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0.",
+    ],
+    "Zlib": [
+        "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions:",
+    ],
+    "Unlicense": [
+        "This is free and unencumbered software released into the public domain.",
+    ],
+    "CC0-1.0": [
+        "Licensed under CC0 1.0.",
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+    ],
+    "CC-BY-NC-4.0": [
+        "Licensed under CC BY-NC 4.0.",
+        "licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.",
+    ],
+    "CC-BY-4.0": [
+        "Licensed under CC BY 4.0.",
+        "licensed under a Creative Commons Attribution 4.0 International License.",
+    ],
+    "CC-BY-SA-4.0": [
+        "Licensed under CC BY-SA 4.0.",
+        "licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-ND-4.0": [
+        "Licensed under CC BY-ND 4.0.",
+        "licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License.",
+    ],
+    "CC-BY-NC-SA-4.0": [
+        "Licensed under CC BY-NC-SA 4.0.",
+        "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.",
+    ],
+    "CC-BY-NC-ND-4.0": [
+        "Licensed under CC BY-NC-ND 4.0.",
+        "licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License.",
+    ],
 }
 
 
@@ -47,47 +107,62 @@ def templates(spark) -> DataFrame:
 
 
 def _words(text: Column) -> Column:
-    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+    return F.split(F.lower(F.trim(F.regexp_replace(text, r"[^\p{L}\p{N}]+", " "))), " ")
 
 
 def _pairs(words: Column) -> Column:
-    """The set of neighbouring word pairs; none in a passage of one word."""
+    """All neighbouring word pairs in order; none in a text of one word."""
     count = F.greatest(F.size(words) - 1, F.lit(0))
-    return F.array_distinct(F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat(a, F.lit(" "), b))
 
 
 def find_licenses(documents: DataFrame, notices: DataFrame, least_dice: float = LEAST_DICE) -> DataFrame:
     """Licences that a document gives notice of: ``doc_id``, ``license``, ``dice`` and ``passage``.
 
-    One row for each document and licence, with the passage most like one of its notices. A null
-    or empty text gives none, and neither does a notice of under two words; rows with the same
-    doc_id are answered together. Other columns are ignored. ``notices`` (``license``, ``notice``) is a table of templates, small by its nature.
+    One row for each document and licence, with the passage most like one of its notices. Where
+    passages of several licences overlap, only the most alike counts. A passage has at most
+    (2 - least_dice) / least_dice times the words of its notice. A null or empty text gives none,
+    and neither does a notice of under two words; rows with the same doc_id are answered together.
+    Other columns are ignored. ``notices`` (``license``, ``notice``) is a table of templates, small by its nature.
     """
     ratio = least_dice / (2 - least_dice)
-    known = notices.select("license", _pairs(_words(F.col("notice"))).alias("known")).where(F.size("known") > 0).distinct()
-    sizes = F.sequence(F.ceil(F.size("known") * F.lit(ratio)).cast("int"), F.floor(F.size("known") / F.lit(ratio)).cast("int"))
-    known = known.withColumn("n_pairs", F.explode(sizes))
-    longest = known.agg(F.max("n_pairs")).first()[0] or 0
-
-    lines = F.split("text", r"[\r\n]+", -1)
-    blocks = F.filter(F.split("text", r"\r?\n[\x20\t]*\r?\n", -1), lambda b: F.trim(b).contains("\n"))
-    passages = documents.select("doc_id", F.explode(F.concat(lines, blocks)).alias("passage"))
-    # A longer passage than any template allows isn't cut into pairs at all.
-    counted = passages.select("doc_id", "passage", _words(F.col("passage")).alias("words"))
-    paired = counted.select("doc_id", "passage", F.when(_least_pairs(F.col("words")) <= longest, _pairs(F.col("words"))).alias("pairs"))
-    sized = paired.withColumn("n_pairs", F.size("pairs"))
-    shared = F.size(F.array_intersect("pairs", "known"))
-    dice = 2 * shared / (F.size("pairs") + F.size("known"))
-    found = sized.join(known, "n_pairs").select("doc_id", "license", dice.alias("dice"), "passage").where(F.col("dice") >= least_dice)
-    best = found.groupBy("doc_id", "license").agg(F.max(F.struct("dice", "passage")).alias("best"))
+    known = notices.select("license", _pairs(_words(F.col("notice"))).alias("order")).where(F.size("order") > 0)
+    known = known.select("license", F.array_distinct("order").alias("known"), F.ceil(F.size("order") / F.lit(ratio)).cast("int").alias("longest"))
+    known = known.withColumn("least", F.ceil(F.size("known") * F.lit(ratio) - 1e-9).cast("int"))
+    # A passage lacks too few of the pairs to lack all of these.
+    by_length = F.array_sort("known", lambda a, b: F.length(b) - F.length(a))
+    known = known.withColumn("telling", F.slice(by_length, F.lit(1), F.size("known") - F.col("least") + 1))
+    every = known.agg(F.collect_list(F.struct(*known.columns)).alias("notices")).withColumn("telling", F.array_distinct(F.flatten("notices.telling")))
+
+    texts = documents.where("text IS NOT NULL").select("doc_id", "text", _pairs(_words(F.col("text"))).alias("pairs")).crossJoin(F.broadcast(every))
+    told = texts.withColumn("told", F.array_intersect("pairs", "telling")).where(F.size("told") > 0).withColumn("row", F.monotonically_increasing_id())
+    likely = F.filter("notices", lambda n: F.arrays_overlap(n["telling"], F.col("told")))
+    met = told.select("row", "doc_id", "text", "pairs", F.explode(likely).alias("n")).select("row", "doc_id", "text", "pairs", "n.*")
+    places = F.filter(F.sequence(F.lit(1), F.size("pairs")), lambda i: F.array_contains("known", F.element_at("pairs", i)))
+    met = met.withColumn("places", places).where(F.size("places") >= F.col("least"))
+
+    def passage(start: Column, end: Column) -> Column:
+        held = F.array_distinct(F.slice("pairs", start, end - start + 1))
+        dice = 2 * F.size(F.array_intersect(held, "known")) / (F.size(held) + F.size("known"))
+        return F.struct(dice.alias("dice"), (start - end).alias("shortness"), start.alias("start"), end.alias("end"))
+
+    def best_from(k: Column) -> Column:
+        start = F.element_at("places", k)
+        ends = F.filter(F.slice("places", k + F.col("least") - 1, F.col("longest")), lambda end: end - start < F.col("longest"))
+        return F.array_max(F.transform(ends, lambda end: passage(start, end)))
+
+    starts = F.sequence(F.lit(1), F.size("places") - F.col("least") + 1)
+    alike = met.select("row", "doc_id", "text", "license", F.explode(F.transform(starts, best_from)).alias("at")).where(F.col("at.dice") >= least_dice)
+    together = alike.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.collect_set(F.struct("license", "at")).alias("all"))
+    beaten = lambda a: F.exists("all", lambda b: (b["license"] != a["license"]) & (b["at"]["dice"] > a["at"]["dice"]) & (b["at"]["start"] <= a["at"]["end"]) & (b["at"]["end"] >= a["at"]["start"]))
+    kept = together.select("doc_id", "text", F.explode(F.filter("all", lambda a: ~beaten(a))).alias("one")).select("doc_id", "text", "one.*")
+    # Each word with what follows it, so that the passage reads as in the text.
+    pieces = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
+    words = F.slice(pieces, F.col("at.start"), F.col("at.end") - F.col("at.start") + 2)
+    best = kept.groupBy("doc_id", "license").agg(F.max(F.struct("at.dice", "at.shortness", F.rtrim(F.array_join(words, "")).alias("passage"))).alias("best"))
     return best.select("doc_id", "license", "best.dice", "best.passage")
 
 
-def _least_pairs(words: Column) -> Column:
-    """A bound from below on the number of different pairs: they join up all different words."""
-    return F.size(F.array_distinct(words)) - 1
-
-
 def licensed_passages(spark, tables: str) -> DataFrame:
     """Licence notices in the ``documents`` table."""
     return find_licenses(spark.read.parquet(f"{tables}/documents.parquet"), templates(spark))
