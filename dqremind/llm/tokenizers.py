@@ -124,3 +124,32 @@ def json_encoder(content: bytes, before: str = "", plain: bool = False) -> Calla
 def word_encoder(content: bytes) -> PieceEncoder:
     """This worker's encoder for a tokenizer that drops white space."""
     return PieceEncoder(words_and_marks, json_encoder(content))
+
+
+def piece_model(content: bytes):
+    """A sentencepiece model."""
+    from sentencepiece import SentencePieceProcessor
+
+    return SentencePieceProcessor(model_proto=content)
+
+
+def piece_bytes(model) -> list[bytes]:
+    """The bytes that each id of a sentencepiece model stands for."""
+    names = [model.id_to_piece(i) for i in range(model.get_piece_size())]
+    return [bytes([int(name[3:5], 16)]) if model.is_byte(i) else name.replace("▁", " ").encode("utf-8") for i, name in enumerate(names)]
+
+
+def byte_level_bytes(content: bytes) -> list[bytes]:
+    """The bytes that each id of a byte-level tokenizer stands for.
+
+    Such a vocabulary writes bytes that are printable characters as these, and the others, in
+    order, as the characters from U+0100.
+    """
+    from tokenizers import Tokenizer
+
+    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
+    others = [byte for byte in range(256) if byte not in set(printable)]
+    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
+    tokenizer = Tokenizer.from_str(content.decode("utf-8"))
+    names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
+    return [bytes(byte_of[c] for c in name) if all(c in byte_of for c in name) else name.encode("utf-8") for name in names]
