@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dqremind.llm.storage import stored
-from dqremind.llm.tokenizers import PieceEncoder, Ragged, between_blanks, byte_level_bytes, json_encoder, piece_bytes, piece_model, tokenizer_file
+from dqremind.llm.tokenizers import PieceEncoder, Ragged, between_blanks, byte_level_bytes, piece_bytes, piece_model, tokenizer_file, word_model_encoder
 from dqremind.llm.words import slices
 
 FIRST_TOKENIZER = "byte_bpe_50k.json"
@@ -42,8 +42,8 @@ class Aligner:
         self._sizes = [np.array([len(token) for token in side], np.int64) for side in self._bytes]
         # Ids as text, with what follows them: a comma within a group, else a bar or semicolon.
         self._names = [f"{i}{mark}" for side, end in zip(self._bytes, "|;") for mark in (",", end) for i in range(len(side))]
-        encode_b = lambda pieces: model.encode(pieces, num_threads=1)
-        self._encoder = PieceEncoder(between_blanks, json_encoder(a, before=" ", plain=True), encode_b)
+        encode_b = lambda pieces: Ragged.of(model.encode(pieces, num_threads=1))
+        self._encoder = PieceEncoder(between_blanks, word_model_encoder(a, "A-Za-zÀ-ÖØ-öø-ÿ", before=" ", plain=True), encode_b)
         self._whole = np.empty(0, bool)
 
     def _whole_pieces(self, first: int, fresh: list[str]) -> np.ndarray:

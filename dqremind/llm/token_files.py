@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dqremind.llm.storage import stored
-from dqremind.llm.tokenizers import tokenizer_file, word_encoder
+from dqremind.llm.tokenizers import TEXT_BYTES, tokenizer_file, word_encoder
 from dqremind.llm.words import slices
 from dqremind.session import work_folder
 
@@ -55,9 +55,9 @@ TOKENS = "doc_id long, start long, ids binary"
 
 
 def encode_texts(batches: Iterable[pa.RecordBatch], tokenizer: bytes, end: int) -> Iterator[tuple[list, list[np.ndarray]]]:
-    """The ``doc_id`` values and id arrays of about a megabyte of text at a time; each array ends with ``end``."""
+    """The ``doc_id`` values and id arrays of some megabytes of text at a time; each array ends with ``end``."""
     encoder = word_encoder(tokenizer)
-    for batch in slices(batches):
+    for batch in slices(batches, size=TEXT_BYTES):
         (found,) = encoder.encode(batch.column("text").cast(pa.large_string()).fill_null(""))
         with_end = np.insert(found.values, found.bounds[1:], end)
         bounds = found.bounds + np.arange(len(found.bounds))

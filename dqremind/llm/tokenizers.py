@@ -18,7 +18,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-PIECES_REMEMBERED = 500_000
+PIECES_REMEMBERED = 1_000_000
+# Texts encoded together; more of them share more pieces.
+TEXT_BYTES = 4 << 20
 _SINGLE_BLANK = re.compile(r"(?<=\S) (?=\S)")
 
 
@@ -29,9 +31,9 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
 
 
 def words_and_marks(texts: pa.Array) -> pa.Array:
-    """Each text cut for a tokenizer that drops white space: at blanks, and between a letter and a final mark."""
+    """Each text cut for a tokenizer that drops white space: there, and between a letter and a final mark."""
     spaced = pc.replace_substring_regex(texts, r"(\pL)([.,;:!?]\s)", r"\1 \2")
-    return pc.split_pattern(spaced, " ")
+    return pc.ascii_split_whitespace(spaced)
 
 
 def between_blanks(texts: pa.Array) -> pa.Array:
@@ -39,6 +41,18 @@ def between_blanks(texts: pa.Array) -> pa.Array:
     return pa.array(map(_SINGLE_BLANK.split, texts.to_pylist()), pa.large_list(pa.large_string()))
 
 
+class _Numbers(dict):
+    """Numbers pieces in the order in which they are first asked for, and lists new ones."""
+
+    def __init__(self) -> None:
+        self.fresh: list[str] = []
+
+    def __missing__(self, piece: str) -> int:
+        self.fresh.append(piece)
+        number = self[piece] = len(self)
+        return number
+
+
 @dataclass
 class Ragged:
     """Rows of different lengths: row i is ``values[bounds[i]:bounds[i + 1]]``."""
@@ -68,16 +82,16 @@ class PieceEncoder:
     """Encodes texts piece by piece, with one or more tokenizers.
 
     ``cut`` turns an array of texts into lists of pieces; each of ``encoders`` turns a list of
-    pieces into their lists of ids. The ids of piece i are row i of that encoder's table.
+    pieces into rows of ids. The ids of piece i are row i of that encoder's table.
     """
 
-    def __init__(self, cut: Callable[[pa.Array], pa.Array], *encoders: Callable[[list[str]], list]) -> None:
+    def __init__(self, cut: Callable[[pa.Array], pa.Array], *encoders: Callable[[list[str]], Ragged]) -> None:
         self._cut = cut
         self._encoders = encoders
         self._forget()
 
     def _forget(self) -> None:
-        self._numbers: dict[str, int] = {}
+        self._numbers = _Numbers()
         self.tables = [Ragged(np.empty(0, np.int32), np.zeros(1, np.int64)) for _ in self._encoders]
 
     def pieces_of(self, texts: pa.Array) -> tuple[Ragged, list[str]]:
@@ -87,11 +101,10 @@ class PieceEncoder:
         cut = self._cut(texts)
         found = cut.flatten().dictionary_encode()
         pieces = found.dictionary.to_pylist()
-        fresh = [piece for piece in pieces if piece not in self._numbers]
-        self._numbers.update(zip(fresh, range(len(self._numbers), len(self._numbers) + len(fresh))))
-        if fresh:
-            self.tables = [table.extended(Ragged.of(encode(fresh))) for table, encode in zip(self.tables, self._encoders)]
         rows = np.fromiter(map(self._numbers.__getitem__, pieces), np.int64, len(pieces))
+        fresh, self._numbers.fresh = self._numbers.fresh, []
+        if fresh:
+            self.tables = [table.extended(encode(fresh)) for table, encode in zip(self.tables, self._encoders)]
         bounds = cut.offsets.to_numpy().astype(np.int64)
         return Ragged(rows[found.indices.to_numpy()], bounds - bounds[0]), fresh
 
@@ -105,17 +118,49 @@ class PieceEncoder:
         return out
 
 
-def json_encoder(content: bytes, before: str = "", plain: bool = False) -> Callable[[list[str]], list]:
-    """Encodes with a tokenizer file in JSON; ``plain`` reads the names of special tokens as ordinary text."""
+def json_tokenizer(content: bytes):
+    """A tokenizer file in JSON."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark gives each task its core
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_str(content.decode("utf-8"))
+    return Tokenizer.from_str(content.decode("utf-8"))
+
+
+def json_encoder(content: bytes, before: str = "", plain: bool = False) -> Callable[[list[str]], Ragged]:
+    """Encodes with a tokenizer file in JSON; ``plain`` reads the names of special tokens as ordinary text."""
+    tokenizer = json_tokenizer(content)
     tokenizer.encode_special_tokens = plain
 
-    def encode(pieces: list[str]) -> list:
+    def encode(pieces: list[str]) -> Ragged:
         found = tokenizer.encode_batch_fast([before + piece for piece in pieces] if before else pieces, add_special_tokens=False)
-        return [encoding.ids for encoding in found]
+        return Ragged.of([encoding.ids for encoding in found])
+
+    return encode
+
+
+def byte_characters() -> dict[int, str]:
+    """How byte-level vocabularies write each byte: as the character of this number if that is printable, else from U+0100 on."""
+    printable = {*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)}
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: chr(byte) for byte in printable} | {byte: chr(256 + i) for i, byte in enumerate(others)}
+
+
+def word_model_encoder(content: bytes, letters: str, before: str = "", plain: bool = False, lower: bool = False) -> Callable[[list[str]], Ragged]:
+    """Encodes like :func:`json_encoder`, for a byte-level tokenizer that keeps runs of letters together.
+
+    Words of the Latin ``letters`` go straight to its model, as the steps before it change only
+    their case (with ``lower``) and how their bytes are written; those take most of the time.
+    """
+    one_by_one, model, written = json_encoder(content, before, plain), json_tokenizer(content).model, byte_characters()
+    plain_word, first = re.compile(f"[{letters}]+").fullmatch, before.translate(written)
+
+    def encode(pieces: list[str]) -> Ragged:
+        is_plain = np.fromiter((plain_word(piece) is not None for piece in pieces), bool, len(pieces))
+        others = list(itertools.compress(pieces, ~is_plain))
+        words = itertools.compress(pieces, is_plain)
+        words = (word if word.isascii() else word.encode("utf-8").decode("latin-1").translate(written) for word in (map(str.lower, words) if lower else words))
+        found = one_by_one(others).extended(Ragged.of([[token.id for token in model.tokenize(first + word)] for word in words]))
+        return found.take(np.where(is_plain, len(others) + np.cumsum(is_plain) - 1, np.cumsum(~is_plain) - 1))
 
     return encode
 
@@ -123,7 +168,7 @@ def json_encoder(content: bytes, before: str = "", plain: bool = False) -> Calla
 @functools.lru_cache(maxsize=1)
 def word_encoder(content: bytes) -> PieceEncoder:
     """This worker's encoder for a tokenizer that drops white space."""
-    return PieceEncoder(words_and_marks, json_encoder(content))
+    return PieceEncoder(words_and_marks, word_model_encoder(content, "A-Za-zÀ-ÖØ-öø-ÿ", lower=True))
 
 
 def piece_model(content: bytes):
@@ -140,16 +185,8 @@ def piece_bytes(model) -> list[bytes]:
 
 
 def byte_level_bytes(content: bytes) -> list[bytes]:
-    """The bytes that each id of a byte-level tokenizer stands for.
-
-    Such a vocabulary writes bytes that are printable characters as these, and the others, in
-    order, as the characters from U+0100.
-    """
-    from tokenizers import Tokenizer
-
-    printable = [*range(ord("!"), ord("~") + 1), *range(ord("¡"), ord("¬") + 1), *range(ord("®"), ord("ÿ") + 1)]
-    others = [byte for byte in range(256) if byte not in set(printable)]
-    byte_of = {chr(byte): byte for byte in printable} | {chr(256 + i): byte for i, byte in enumerate(others)}
-    tokenizer = Tokenizer.from_str(content.decode("utf-8"))
+    """The bytes that each id of a byte-level tokenizer stands for."""
+    byte_of = {character: byte for byte, character in byte_characters().items()}
+    tokenizer = json_tokenizer(content)
     names = [tokenizer.id_to_token(i) for i in range(tokenizer.get_vocab_size())]
     return [bytes(byte_of[c] for c in name) if all(c in byte_of for c in name) else name.encode("utf-8") for name in names]

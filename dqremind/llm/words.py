@@ -59,15 +59,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cuts record batches so that each holds about a megabyte of text, or one longer text."""
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts record batches so that each holds about ``size`` bytes of text, or one longer text."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, bounds = text_bytes(batch.column(column))
         first = 0
         while first < batch.num_rows:
-            last = int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1
+            last = int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1
             last = min(max(last, first + 1), batch.num_rows)
             yield batch.slice(first, last - first)
             first = last

@@ -13,7 +13,7 @@ from dqremind.llm.tokenizers import tokenizer_file
 
 def _rows():
     rng = random.Random(5)
-    parts = ["It's", "the end.", " ", "  ", "\n", "\t", "Élan,", "don't!", "...", "a.b", "ΣΑΣ.", "é", " ", "<|endoftext|>", "12,5", "中文。", "x" * 300, "?!", "_", "\x1c", "́"]
+    parts = ["It's", "the end.", " ", "  ", "\n", "\t", "Élan,", "don't!", "...", "a.b", "ΣΑΣ.", "é", " ", "<|endoftext|>", "<|EndOfText|>", "İstanbul", "THE", "12,5", "中文。", "x" * 300, "?!", "_", "\x1c", "́"]
     texts = [" ".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(150)] + ["".join(rng.choices(parts, k=30)) for _ in range(150)]
     rows = [(5 * i % 301, text) for i, text in enumerate(texts)]
     return rows + [(None, None), (None, "no id"), (400, ""), (401, " \n "), (402, None), (403, "word, " * 50_000), rows[3], (rows[3][0], "other text")]
