@@ -1,6 +1,7 @@
 """Column expressions shared by the operators."""
 
 from dqremind.functions.columns import (
+    clamp_days,
     day_start,
     html_escape,
     is_blank_token,
@@ -16,6 +17,7 @@ from dqremind.functions.columns import (
 )
 
 __all__ = [
+    "clamp_days",
     "day_start",
     "html_escape",
     "is_blank_token",

@@ -35,7 +35,7 @@ from dqremind.streaming import history as hist
 
 DEFAULT_AS_OF = "2026-07-01 12:30:45"
 DEFAULT_REPLAY_END = "2026-07-02 12:30:45"
-HISTORY_DAYS = 30
+PAGE_SIZE = 50
 
 
 def _run(spark: SparkSession, base_dir: str, as_of: str | _dt.datetime = DEFAULT_AS_OF) -> rem.ReminderRun:
@@ -160,10 +160,11 @@ def response_times(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def backlog_history(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Each project's backlog on the days up to the default clock reading."""
+    """Each project's backlog on all days from the first entry up to the default clock reading."""
     t = load_tables(spark, base_dir)
     end = _dt.datetime.fromisoformat(DEFAULT_AS_OF).date()
-    return trd.backlog_history(t.projects, t.statuses, t.resolutions, end - _dt.timedelta(days=HISTORY_DAYS), end)
+    first = t.resolutions.agg(F.to_date(F.min("ts"))).first()[0] or end
+    return trd.backlog_history(t.projects, t.statuses, t.resolutions, min(first, end), end)
 
 
 def reminder_response(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -269,6 +270,11 @@ def rule_digest(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).digest
 
 
+def digest_pages(spark: SparkSession, base_dir: str, as_of: str = DEFAULT_AS_OF, size: int = PAGE_SIZE) -> DataFrame:
+    """The issue lists of rules in pages small enough to mail."""
+    return _run(spark, base_dir, as_of).digest_pages(size)
+
+
 # -- messages and state ----------------------------------------------------------------
 def project_links(spark: SparkSession, base_dir: str) -> DataFrame:
     return _run(spark, base_dir).links

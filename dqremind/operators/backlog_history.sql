@@ -1,6 +1,7 @@
--- Every project's backlog at the end of each of the last days.
+-- Every project's backlog at the end of each day from the first history entry on.
 WITH days AS (
-  SELECT CAST(unnest(range(CAST('{as_of}' AS date) - 30, CAST('{as_of}' AS date) + 1, INTERVAL 1 DAY)) AS date) AS day),
+  SELECT CAST(unnest(range(least(CAST(min(ts) AS date), CAST('{as_of}' AS date)), CAST('{as_of}' AS date) + 1, INTERVAL 1 DAY)) AS date) AS day
+  FROM resolutions),
 states AS (
   SELECT d.day, r.status_id,
     arg_max(coalesce(r.current_query_status, '') = 'OPEN', r.res_id) AS is_open,

@@ -98,15 +98,29 @@ def awaiting_flag(status: Column, requested: Column) -> Column:
 AWAITING_COLUMNS = ["status_id", "project_id", "res_id", "ts", "user_id", "comment"]
 
 
-def awaiting_response(resolutions: DataFrame, statuses: DataFrame, projects: DataFrame) -> DataFrame:
-    """Issues of enabled projects whose latest entry is open and requests a response."""
-    latest = latest_entries(
-        resolutions,
-        ["status_id", "res_id", "ts", "user_id", "comment", "current_query_status", "response_requested"],
-    )
+def awaiting_issues(resolutions: DataFrame, statuses: DataFrame, projects: DataFrame) -> DataFrame:
+    """Issues of enabled projects whose latest entry is open and requests a response, without its comment.
+
+    Comments make up most of the history. Only numbers and states go through the
+    shuffle that finds each issue's latest entry.
+    """
+    latest = latest_entries(resolutions, ["status_id", "res_id", "ts", "user_id", "current_query_status", "response_requested"])
     waiting = latest.where(awaiting_flag(F.col("current_query_status"), F.col("response_requested")))
     issues = project_issues(statuses, projects).select("status_id", "project_id")
-    return waiting.join(issues, "status_id").select(*AWAITING_COLUMNS)
+    return waiting.join(issues, "status_id").select(*[c for c in AWAITING_COLUMNS if c != "comment"])
+
+
+def with_comments(entries: DataFrame, resolutions: DataFrame) -> DataFrame:
+    """Adds ``comment`` to different entries, given by ``status_id`` and ``res_id``."""
+    key = ["status_id", "res_id"]
+    wanted = resolutions.select(*key, "comment").join(entries.select(*key), key, "left_semi")
+    return entries.join(wanted.dropDuplicates(key), key)
+
+
+def awaiting_response(resolutions: DataFrame, statuses: DataFrame, projects: DataFrame) -> DataFrame:
+    """Issues of enabled projects whose latest entry is open and requests a response."""
+    waiting = awaiting_issues(resolutions, statuses, projects)
+    return with_comments(waiting, resolutions).select(*AWAITING_COLUMNS)
 
 
 def issue_status_snapshot(statuses: DataFrame, resolutions: DataFrame) -> DataFrame:

@@ -40,6 +40,13 @@ DEFAULT_SUBJECT = "Data quality issue reminder"
 DEFAULT_URL_TEMPLATE = "https://tracker.example.org/issues?pid={pid}&status=OPEN"
 
 
+# Steps of a run whose result is the same at any time, whatever was sent before.
+TIMELESS = [
+    "issues", "assigned", "roster", "owner_rules", "group_rules", "valid_rules", "links", "summaries",
+    "audience", "members", "deliverable", "awaiting",
+]
+
+
 @dataclass(frozen=True)
 class MessageSettings:
     """Fixed parts of every message of a run."""
@@ -69,6 +76,12 @@ class ReminderRun:
         self.store = store
         self._scratch: str | None = None
 
+    def again(self, tables: TrackerTables, as_of: str | _dt.datetime) -> ReminderRun:
+        """A run at another time over the same tables but for the send log; it shares what doesn't depend on these."""
+        run = ReminderRun(tables, as_of, self.messages, self.store)
+        run.__dict__.update({name: getattr(self, name) for name in TIMELESS})
+        return run
+
     @property
     def scratch(self) -> str:
         """This run's own folder for intermediate tables, below the checkpoint folder."""
@@ -208,37 +221,54 @@ class ReminderRun:
 
     @cached_property
     def awaiting(self) -> DataFrame:
-        return self._stored(
-            "awaiting", iss.awaiting_response(self.t.resolutions, self.t.statuses, self.t.projects)
-        )
+        """Issues awaiting a response, without comments; these are fetched for digests only."""
+        return self._stored("awaiting", iss.awaiting_issues(self.t.resolutions, self.t.statuses, self.t.projects))
 
-    @cached_property
-    def pairs(self) -> DataFrame:
-        """Scope pairs of due rules only: rules that cannot send are not paired."""
-        return mat.scope_to_audience(self.awaiting, self.due_rules, self.members).unionByName(
-            mat.scope_to_project(self.awaiting, self.due_rules, self.roster)
+    def _overdue(self, rules: DataFrame) -> DataFrame:
+        """Overdue issues of some due rules, paired with each rule."""
+        pairs = mat.scope_to_audience(self.awaiting, rules, self.members).unionByName(
+            mat.scope_to_project(self.awaiting, rules, self.roster)
         )
+        return mat.overdue_issues(pairs, self.due_group, self.valid_rules, self.as_of)
 
     @cached_property
     def overdue(self) -> DataFrame:
-        return self._stored(
-            "overdue", mat.overdue_issues(self.pairs, self.due_group, self.valid_rules, self.as_of)
-        )
+        return self._stored("overdue", self._overdue(self.due_rules))
+
+    @cached_property
+    def match_counts(self) -> DataFrame:
+        """How many issues are overdue for each due rule that has any."""
+        counts = mat.overdue_counts(self.awaiting, self.due_rules, self.members, self.roster, self.as_of)
+        return self._stored("match_counts", counts)
 
     @cached_property
     def fired(self) -> DataFrame:
-        return self._stored("fired", mat.fired_rules(self.overdue, self.due_rules, self.audience))
+        return self._stored("fired", mat.fired_rules(self.match_counts, self.due_rules, self.audience))
+
+    @cached_property
+    def detail_matches(self) -> DataFrame:
+        """Overdue issues of the fired rules that list them, in ranges of rule and issue numbered by ``part``."""
+        detailed = self.fired.where("details").select("project_id", "rule_id")
+        matches = self._overdue(self.due_rules.join(detailed, ["project_id", "rule_id"], "left_semi"))
+        in_ranges = matches.repartitionByRange("project_id", "rule_id", "status_id")
+        return self._stored("detail_matches", in_ranges.withColumn("part", F.spark_partition_id()))
 
     @cached_property
     def issue_details(self) -> DataFrame:
-        return self.awaiting.select("status_id", "comment").join(
+        """What a digest says about an issue, for the issues that some digest lists."""
+        listed = self.awaiting.join(self.detail_matches.select("status_id"), "status_id", "left_semi")
+        return iss.with_comments(listed, self.t.resolutions).select("status_id", "comment").join(
             self.t.statuses.select("status_id", "record", "field_name", "event_id", "instance"),
             "status_id",
         )
 
     @cached_property
     def digest(self) -> DataFrame:
-        return mat.rule_digest(self.fired, self.overdue, self.issue_details)
+        return mat.rule_digest(self.fired, self.detail_matches, self.issue_details)
+
+    def digest_pages(self, size: int) -> DataFrame:
+        """The digests in pages of ``size`` issues."""
+        return mat.digest_pages(mat.digest_places(self.detail_matches, size), self.issue_details)
 
     @cached_property
     def detail_bodies(self) -> DataFrame:
@@ -380,8 +410,8 @@ def rule_outcomes(run: ReminderRun) -> DataFrame:
         .agg(F.countDistinct("status_id").alias("matches"))
         .select("project_id", F.lit("owner").alias("kind"), F.lit(rul.OWNER_RULE_ID).alias("rule_id"), "matches")
     )
-    group_matches = run.overdue.groupBy("project_id", "rule_id").agg(F.count("*").alias("matches")).select(
-        "project_id", F.lit("group").alias("kind"), "rule_id", "matches"
+    group_matches = run.match_counts.select(
+        "project_id", F.lit("group").alias("kind"), "rule_id", F.col("n_matches").alias("matches")
     )
     out = (
         rules.join(due, key, "left")

@@ -1,12 +1,11 @@
 """Running and writing a reminder run, and replaying a schedule of runs.
 
-A run's three outputs are written in a fixed order: messages first, then
-the people who could not be reached, then the new send stamps. A crash
-before the last step therefore repeats messages rather than losing them,
-and the stamps of a run are only visible once its messages are stored.
-All three are partitioned by ``as_of``; a retry with the same ``as_of``
-replaces its own partitions, and the run ignores log rows of its own
-``as_of``, so the retry computes the same result.
+A run writes its messages, the people who could not be reached and the new
+send stamps, each into a folder of this attempt. One small file, written
+last, makes all three valid at once. Readers, the next run included, see a
+run as its last finished attempt left it: a crash changes nothing, and a
+retry with the same ``as_of`` takes the place of the attempt before. A run
+ignores log rows of its own ``as_of``, so the retry computes the same result.
 """
 
 from __future__ import annotations
@@ -16,8 +15,11 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from dqremind import schemas
+from dqremind.functions import ts_literal
 from dqremind.operators.rules import with_send_times
 from dqremind.plans.reminders import MessageSettings, ReminderRun
 from dqremind.sources import sinks
@@ -26,7 +28,7 @@ from dqremind.sources.tables import TrackerTables
 
 @dataclass(frozen=True)
 class RunFolders:
-    """Where a run writes: three tables below one folder."""
+    """Where a run writes: three tables and the list of finished attempts, below one folder."""
 
     root: str
 
@@ -42,13 +44,14 @@ class RunFolders:
     def send_log(self) -> str:
         return os.path.join(self.root, "send_log")
 
+    @property
+    def finished(self) -> str:
+        return os.path.join(self.root, "finished")
+
 
 def with_written_log(spark: SparkSession, tables: TrackerTables, folders: RunFolders) -> TrackerTables:
     """The tables with the stamps written by earlier runs added to the send log."""
-    own = sinks.read_if_present(spark, folders.send_log, schemas.SEND_LOG)
-    if own is None:
-        return tables
-    return tables.replace(send_log=tables.send_log.unionByName(own))
+    return tables.replace(send_log=tables.send_log.unionByName(read_written_log(spark, folders.root)))
 
 
 def run_reminders(
@@ -65,26 +68,38 @@ def run_reminders(
     """
     folders = RunFolders(out_dir)
     run = ReminderRun(with_written_log(spark, tables, folders), as_of, messages)
-    part = f"{path}_" if path else ""
-    sinks.write_outbox(getattr(run, f"{part}outbox"), folders.outbox, as_of)
-    sinks.write_undeliverable(getattr(run, f"{part}undeliverable"), folders.undeliverable, as_of)
-    # The stamps are computed from the log folder they are written to;
-    # a reliable checkpoint stores them first and cuts that dependency.
-    stamps = getattr(run, f"{part}state" if path else "state_updates").checkpoint(eager=True)
-    sinks.write_send_log(stamps, folders.send_log, as_of)
+    write_run(spark, run, folders, path)
     return run
 
 
+def write_run(spark: SparkSession, run: ReminderRun, folders: RunFolders, path: str | None = None) -> None:
+    """Writes all outputs of a run, or those of one path, as one attempt."""
+    earlier = sinks.last_attempts(spark, folders.finished).where(F.col("as_of") == ts_literal(run.as_of)).first()
+    attempt = earlier.attempt + 1 if earlier else 0
+    part = f"{path}_" if path else ""
+    sinks.write_attempt(getattr(run, f"{part}outbox").select(*schemas.OUTBOX_COLUMNS), folders.outbox, run.as_of, attempt)
+    undeliverable = getattr(run, f"{part}undeliverable").select(*schemas.UNDELIVERABLE_COLUMNS)
+    sinks.write_attempt(undeliverable, folders.undeliverable, run.as_of, attempt)
+    stamps = getattr(run, f"{part}state" if path else "state_updates").select(*schemas.SEND_LOG_COLUMNS)
+    sinks.write_attempt(stamps, folders.send_log, run.as_of, attempt)
+    sinks.finish_attempt(spark, folders.finished, run.as_of, attempt)
+
+
+def _read(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, as_of: str | _dt.datetime | None = None) -> DataFrame:
+    folders = RunFolders(out_dir)
+    return sinks.read_finished(spark, getattr(folders, name), schema, folders.finished, as_of)
+
+
 def read_outbox(spark: SparkSession, out_dir: str, as_of: str | _dt.datetime | None = None) -> DataFrame:
-    return sinks.read_run_table(spark, RunFolders(out_dir).outbox, schemas.OUTBOX, as_of)
+    return _read(spark, out_dir, "outbox", schemas.OUTBOX, as_of)
 
 
 def read_undeliverable(spark: SparkSession, out_dir: str, as_of: str | _dt.datetime | None = None) -> DataFrame:
-    return sinks.read_run_table(spark, RunFolders(out_dir).undeliverable, schemas.UNDELIVERABLE, as_of)
+    return _read(spark, out_dir, "undeliverable", schemas.UNDELIVERABLE, as_of)
 
 
 def read_written_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return sinks.read_run_table(spark, RunFolders(out_dir).send_log, schemas.SEND_LOG)
+    return _read(spark, out_dir, "send_log", schemas.SEND_LOG)
 
 
 def schedule(start: str | _dt.datetime, end: str | _dt.datetime, every_hours: int = 4) -> list[_dt.datetime]:
@@ -111,13 +126,15 @@ def reminder_schedule_replay(
     """Replays the schedule from ``start`` to ``end``; each run sees earlier runs' stamps.
 
     The runs are sequential by nature: a run's due rules depend on the
-    stamps of the run before. Each run is a full distributed evaluation
-    whose stamps are written before the next run starts, so the plan of
-    every run stays the same size. Returns all runs' messages.
+    stamps of the run before, which are written before the next run starts.
+    What doesn't depend on time, such as the issues awaiting a response, is
+    worked out once for all runs. Returns all runs' messages.
     """
     times = schedule(start, end, every_hours)
+    folders = RunFolders(out_dir)
+    first = ReminderRun(tables, start, messages)
     for as_of in times:
-        run_reminders(spark, tables, out_dir, as_of, messages)
+        write_run(spark, first.again(with_written_log(spark, tables, folders), as_of), folders)
     outbox = read_outbox(spark, out_dir)
     return outbox.where(outbox.as_of.isin([t.isoformat(sep=" ") for t in times]))
 

@@ -69,3 +69,39 @@ def read_state_before(spark: SparkSession, path: str, schema: T.StructType, as_o
         return None
     last = states.where(F.col("as_of") < ts_literal(as_of)).agg(F.max("as_of")).first()[0]
     return None if last is None else states.where(F.col("as_of") == ts_literal(last))
+
+
+# -- runs that write several tables ------------------------------------------------------------
+_ATTEMPTS = T.StructType([T.StructField("as_of", T.TimestampNTZType()), T.StructField("attempt", T.IntegerType())])
+
+
+def last_attempts(spark: SparkSession, finished: str) -> DataFrame:
+    """The last finished attempt of each run, from the folder that :func:`finish_attempt` writes to."""
+    found = read_if_present(spark, finished, _ATTEMPTS)
+    if found is None:
+        found = spark.createDataFrame([], _ATTEMPTS)
+    return found.groupBy("as_of").agg(F.max("attempt").alias("attempt"))
+
+
+def write_attempt(df: DataFrame, path: str, as_of: str | _dt.datetime, attempt: int) -> None:
+    """Writes one table of an attempt at the run of ``as_of``; readers see it once the attempt is finished."""
+    time = str(as_of).replace("T", " ").replace(":", "%3A")
+    df.drop("as_of").write.mode("overwrite").parquet(f"{path}/as_of={time}/attempt={attempt}")
+
+
+def finish_attempt(spark: SparkSession, finished: str, as_of: str | _dt.datetime, attempt: int) -> None:
+    """Makes all tables of an attempt valid at once, by adding one small file."""
+    row = spark.range(1).select(ts_literal(as_of).alias("as_of"), F.lit(attempt).alias("attempt"))
+    row.coalesce(1).write.mode("append").parquet(finished)
+
+
+def read_finished(
+    spark: SparkSession, path: str, schema: T.StructType, finished: str, as_of: str | _dt.datetime | None = None
+) -> DataFrame:
+    """The rows that the last finished attempt of each run, or of one run, wrote under ``path``."""
+    stored = read_if_present(spark, path, T.StructType(schema.fields + [_ATTEMPTS["attempt"]]))
+    if stored is None:
+        return spark.createDataFrame([], schema)
+    if as_of is not None:
+        stored = stored.where(F.col("as_of") == ts_literal(as_of))
+    return stored.join(last_attempts(spark, finished), ["as_of", "attempt"], "left_semi").select(*schema.names)

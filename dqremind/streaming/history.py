@@ -6,12 +6,14 @@ at any time, so per-issue state must never expire. State is one small row
 per key (issue, rule or project-day); on large inputs use the RocksDB state
 store provider.
 
-Sinks are written with ``foreachBatch`` into one folder per micro-batch id,
-overwritten if the batch is replayed after a failure, so every batch is
-applied exactly once. Readers merge the batch folders: for "latest" tables
-the row with the highest ``res_id`` (or the latest batch) wins. Streams do
-not retract, so tests such as "is it open" are applied when reading, never
-before writing.
+Micro-batches are added with ``foreachBatch`` to tables that merge their
+older batches (``levels.py``); adding a batch again after a failure changes
+nothing. Readers merge what is left: for "latest" tables the row with the
+highest ``res_id`` wins, and counts only grow. Streams do not retract, so
+tests such as "is it open" are applied when reading, never before writing.
+
+Ingested history has nothing to merge. It keeps one folder per micro-batch
+id, overwritten if the batch is replayed.
 """
 
 from __future__ import annotations
@@ -20,7 +22,7 @@ import os
 import re
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -28,6 +30,7 @@ from dqremind import schemas
 from dqremind.operators.issues import AWAITING_COLUMNS, awaiting_flag, latest_entries, project_issues
 from dqremind.schemas import RESOLUTION_COLUMNS
 from dqremind.sources.sinks import read_if_present
+from dqremind.streaming.levels import add_batch, read_batches
 
 
 def stream_path(path: str) -> str:
@@ -50,12 +53,11 @@ def read_history_stream(spark: SparkSession, source: str, max_files_per_trigger:
     return reader.parquet(stream_path(source))
 
 
-def _batch_writer(target: str, transform=None):
-    """A foreachBatch function writing each micro-batch to ``target/batch_id=N``."""
+def _batch_writer(table: str, merge, transform=None):
+    """A foreachBatch function adding each micro-batch to ``table``."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        out = transform(batch, batch_id) if transform else batch
-        out.write.mode("overwrite").parquet(os.path.join(target, f"batch_id={batch_id}"))
+        add_batch(transform(batch) if transform else batch, table, merge)
 
     return write
 
@@ -103,7 +105,7 @@ def stream_latest_resolution(
     again later (same checkpoint) to take in new files.
     """
     history = read_history_stream(spark, source, max_files_per_trigger)
-    query = _start(latest_stream(history), checkpoint, _batch_writer(snapshot), "update", available_now)
+    query = _start(latest_stream(history), checkpoint, _batch_writer(snapshot, latest_stream), "update", available_now)
     if available_now:
         _run(query)
     return query
@@ -111,8 +113,7 @@ def stream_latest_resolution(
 
 def read_latest_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """The current latest entry per issue from the snapshot's batch folders."""
-    rows = _read_batches(spark, snapshot, schemas.RESOLUTIONS).select(*RESOLUTION_COLUMNS)
-    return latest_entries(rows, RESOLUTION_COLUMNS)
+    return latest_entries(read_batches(spark, snapshot, schemas.RESOLUTIONS), RESOLUTION_COLUMNS)
 
 
 # -- issues awaiting a response ----------------------------------------------------------------
@@ -131,7 +132,7 @@ def stream_awaiting_response(
         history, ["status_id", "res_id", "ts", "user_id", "comment", "current_query_status", "response_requested"]
     )
 
-    def flag(batch: DataFrame, batch_id: int) -> DataFrame:
+    def flag(batch: DataFrame) -> DataFrame:
         return batch.select(
             "status_id",
             "res_id",
@@ -141,32 +142,34 @@ def stream_awaiting_response(
             awaiting_flag(F.col("current_query_status"), F.col("response_requested")).alias("awaiting"),
         )
 
-    query = _start(changes, checkpoint, _batch_writer(table, flag), "update", available_now)
+    query = _start(changes, checkpoint, _batch_writer(table, _latest_changes, flag), "update", available_now)
     if available_now:
         _run(query)
     return query
 
 
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    return latest_entries(changes, schemas.AWAITING_CHANGES.names)
 
 
 def read_awaiting(spark: SparkSession, table: str, statuses: DataFrame, projects: DataFrame) -> DataFrame:
     """Issues of enabled projects currently awaiting a response, from the change table."""
-    changes = _read_batches(spark, table, schemas.AWAITING_CHANGES).drop("batch_id")
-    current = latest_entries(changes, ["status_id", "res_id", "ts", "user_id", "comment", "awaiting"])
+    current = _latest_changes(read_batches(spark, table, schemas.AWAITING_CHANGES))
     issues = project_issues(statuses, projects).select("status_id", "project_id")
     return current.where("awaiting").join(issues, "status_id").select(*AWAITING_COLUMNS)
 
 
 # -- daily activity ------------------------------------------------------------------------------
-
-
-
-def _current_issue_days(spark: SparkSession, folder: str) -> DataFrame:
+def _current_issue_days(rows: DataFrame) -> DataFrame:
     """Latest count per (project, day, issue): counts only grow, so the largest is current."""
-    rows = _read_batches(spark, folder, schemas.ISSUE_DAYS)
     return rows.groupBy("project_id", "day", "status_id").agg(F.max("entries").alias("entries"))
 
 
+def _current_days(rows: DataFrame) -> DataFrame:
+    """Latest counts per (project, day), which only grow as well."""
+    return rows.groupBy("project_id", "day").agg(F.max("entries").alias("entries"), F.max("issues").alias("issues"))
+
+
 def stream_daily_activity(
     spark: SparkSession,
     source: str,
@@ -194,13 +197,13 @@ def stream_daily_activity(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.select("project_id", "day", "status_id", F.size("ids").cast("bigint").alias("entries"))
-        counts.write.mode("overwrite").parquet(os.path.join(issue_days, f"batch_id={batch_id}"))
+        add_batch(counts, issue_days, _current_issue_days)
         touched = counts.select("project_id", "day").distinct()
-        current = _current_issue_days(spark, issue_days).join(touched, ["project_id", "day"], "left_semi")
+        current = _current_issue_days(read_batches(spark, issue_days, schemas.ISSUE_DAYS)).join(touched, ["project_id", "day"], "left_semi")
         days = current.groupBy("project_id", "day").agg(
             F.sum("entries").alias("entries"), F.count("*").alias("issues")
         )
-        days.write.mode("overwrite").parquet(os.path.join(daily, f"batch_id={batch_id}"))
+        add_batch(days, daily, _current_days)
 
     query = _start(per_issue_day, checkpoint, write, "update", available_now)
     if available_now:
@@ -209,14 +212,8 @@ def stream_daily_activity(
 
 
 def read_daily_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """The daily table: for each (project, day) the row of the latest batch that touched it."""
-    rows = _read_batches(spark, os.path.join(folder, "daily"), schemas.DAILY_ACTIVITY)
-    newest = Window.partitionBy("project_id", "day").orderBy(F.col("batch_id").desc())
-    return (
-        rows.withColumn("rank", F.row_number().over(newest))
-        .where(F.col("rank") == 1)
-        .select("project_id", "day", "entries", "issues")
-    )
+    """The daily table: entries and issues per project and day."""
+    return _current_days(read_batches(spark, os.path.join(folder, "daily"), schemas.DAILY_ACTIVITY))
 
 
 # -- ingest with de-duplication ---------------------------------------------------------------------
@@ -257,6 +254,8 @@ def read_ingested(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # -- send-log state ---------------------------------------------------------------------------------
+def _latest_sends(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("project_id", "kind", "rule_id").agg(F.max("last_as_of").alias("last_as_of"), F.max("sent").alias("sent"))
 
 
 def stream_send_log_state(
@@ -267,17 +266,14 @@ def stream_send_log_state(
     state = log.groupBy("project_id", "kind", "rule_id").agg(
         F.max("as_of").alias("last_as_of"), F.max("sent").alias("sent")
     )
-    query = _start(state, checkpoint, _batch_writer(folder), "update", available_now)
+    query = _start(state, checkpoint, _batch_writer(folder, _latest_sends), "update", available_now)
     if available_now:
         _run(query)
     return query
 
 
 def read_send_log_state(spark: SparkSession, folder: str) -> DataFrame:
-    rows = _read_batches(spark, folder, schemas.SEND_STATE)
-    return rows.groupBy("project_id", "kind", "rule_id").agg(
-        F.max("last_as_of").alias("last_as_of"), F.max("sent").alias("sent")
-    )
+    return _latest_sends(read_batches(spark, folder, schemas.SEND_STATE))
 
 
 # -- upsert into a stored latest-entry table ----------------------------------------------------------

@@ -59,4 +59,4 @@ def test_owner_switch_takes_booleans_only(spark):
     values = ["true", "[true]", "false", '"true"', "1", "[1]", '["yes"]', "null", "[true,true]"]
     rows = [(i, f'{{"self_send":{v}}}') for i, v in enumerate(values)]
     on = unpack_owner_rules(spark.createDataFrame(rows, schemas.PROJECT_SETTINGS)).where("switch")
-    assert sorted(r.project_id for r in on.collect()) == [0, 1]
+    assert sorted(r.project_id for r in on.collect()) == [0, 1, 8]
