@@ -9,11 +9,11 @@ stands before personal data then marks the other numbers that it precedes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqremind.llm.rows import join_rows
-from dqremind.llm.spans import SPANS, as_spans, count_kind, digest, matches
+from dqremind.llm.spans import SPANS, as_spans, count_kind, digest, matches, with_tags
 from dqremind.llm.storage import stored
 
 # Each starts where a run of its characters starts, or where the match before it ended.
@@ -82,12 +82,17 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     )
     narrow = stored(narrow, "personal-data-by-form")
     words = F.regexp_extract_all(F.lower("number.before"), F.lit(r"\p{L}+"), F.lit(0))
-    mentions = narrow.select("row", "formed", F.explode("numbers").alias("number")).select(
+    # A number is a seed if a span of known form overlaps it: the last end among those that start before its own end says so.
+    nothing = F.lit(None).cast("int")
+    spans = narrow.select("row", F.explode("formed").alias("span")).select("row", F.col("span.start").alias("at"), F.lit(1).alias("turn"), F.col("span.end").alias("until"))
+    numbers = narrow.select("row", F.explode("numbers").alias("number")).select("row", F.col("number.end").alias("at"), F.lit(0).alias("turn"), nothing.alias("until"), "number")
+    so_far = F.max("until").over(Window.partitionBy("row").orderBy("at", "turn"))
+    mentions = numbers.unionByName(spans, allowMissingColumns=True).withColumn("so_far", so_far).where("turn = 0").select(
         "row",
         "number.start",
         "number.end",
         F.sha2(_digits(F.col("number.match")), 256).alias("instance"),
-        F.exists("formed", lambda s: (s["start"] < F.col("number.end")) & (s["end"] > F.col("number.start"))).alias("seed"),
+        F.coalesce(F.col("so_far") > F.col("number.start"), F.lit(False)).alias("seed"),
         words.alias("words"),
     )
     # The last word before the number, and the last two.
@@ -127,18 +132,8 @@ def redact(documents: DataFrame) -> DataFrame:
     All columns and rows stay; texts without personal data are untouched.
     """
     found = find_personal_data(documents).where(F.size("spans") > 0).groupBy("doc_id", "text_key").agg(F.first("spans").alias("spans"))
-    ordered = F.array_sort(F.transform("spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("pieces"))
-
-    def add(seen: Column, span: Column) -> Column:
-        kept = F.substring(F.col("text"), seen["at"] + 1, F.greatest(span["start"] - seen["at"], F.lit(0)))
-        tag = F.concat(F.lit("["), F.upper(span["kind"]), F.lit("]"))
-        pieces = F.when(span["start"] >= seen["at"], F.concat(seen["pieces"], F.array(kept, tag))).otherwise(seen["pieces"])
-        return F.struct(F.greatest(seen["at"], span["end"]).alias("at"), pieces.alias("pieces"))
-
-    end = lambda seen: F.concat(F.array_join(seen["pieces"], ""), F.substring(F.col("text"), seen["at"] + 1, F.length("text")))
     joined = join_rows(documents, found, "left").select("row", "spans", "row.text")
-    tagged = F.when(F.col("spans").isNotNull(), F.aggregate(ordered, start, add, end)).otherwise(F.col("text"))
+    tagged = F.when(F.col("spans").isNotNull(), with_tags(F.col("text"), F.col("spans"))).otherwise(F.col("text"))
     return joined.select(*(tagged.alias(c) if c == "text" else F.col("row")[c].alias(c) for c in documents.columns))
 
 
