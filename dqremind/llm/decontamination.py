@@ -27,6 +27,7 @@ from dqremind.llm.words import shingles, slices, words_of
 
 WINDOW_WORDS = 13
 SHINGLE_WORDS = 5
+SHINGLES_AT_ONCE = 20_000
 # The bit table over benchmark shingles has this many bits, whatever the benchmark's size.
 TABLE_BITS = 1 << 24
 
@@ -152,26 +153,28 @@ def _matches(stretches: DataFrame, windows: DataFrame) -> DataFrame:
         for batch in slices(batches, "stretch"):
             words = words_of(batch.column("stretch"))
             owner = words.text_of_word()
-            names, copies = batch.column("stretch").to_pylist(), batch.column("copies").to_pylist()
+            names, copies = batch.column("stretch_key").to_pylist(), batch.column("copies").to_pylist()
             for length in sorted(lengths):
-                first, keys = shingles(words, length)
-                texts = owner[first]
-                low = np.maximum(first - reach, words.bounds[texts])
-                high = np.minimum(first + reach + 1, words.bounds[texts + 1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array([names[t] for t in texts.tolist()], pa.string()),
-                        pa.array([copies[t] for t in texts.tolist()], pa.int64()),
-                        pa.array(keys.view(np.int64), pa.int64()),
-                        pa.array(first - words.bounds[texts], pa.int64()),
-                        pa.array(first - low, pa.int64()),
-                        pa.array([words.joined(a, b) for a, b in zip(low.tolist(), high.tolist())], pa.string()),
-                    ],
-                    names=["stretch", "copies", "key", "at", "before", "around"],
-                )
-
-    places = stretches.mapInArrow(positions, "stretch string, copies long, key long, at long, before long, around string")
-    places = stored(places.withColumn("stretch_key", F.sha2("stretch", 256)).drop("stretch"), "stretch-shingles")
+                every, keys_of_all = shingles(words, length)
+                for part in range(0, len(every), SHINGLES_AT_ONCE):
+                    first, keys = every[part : part + SHINGLES_AT_ONCE], keys_of_all[part : part + SHINGLES_AT_ONCE]
+                    texts = owner[first]
+                    low = np.maximum(first - reach, words.bounds[texts])
+                    high = np.minimum(first + reach + 1, words.bounds[texts + 1])
+                    yield pa.RecordBatch.from_arrays(
+                        [
+                            pa.array([names[t] for t in texts.tolist()], pa.string()),
+                            pa.array([copies[t] for t in texts.tolist()], pa.int64()),
+                            pa.array(keys.view(np.int64), pa.int64()),
+                            pa.array(first - words.bounds[texts], pa.int64()),
+                            pa.array(first - low, pa.int64()),
+                            pa.array([words.joined(a, b) for a, b in zip(low.tolist(), high.tolist())], pa.string()),
+                        ],
+                        names=["stretch_key", "copies", "key", "at", "before", "around"],
+                    )
+
+    keyed = stretches.withColumn("stretch_key", F.sha2("stretch", 256))
+    places = stored(keyed.mapInArrow(positions, "stretch_key string, copies long, key long, at long, before long, around string"), "stretch-shingles")
     rarity = places.groupBy("key").agg(F.sum("copies").alias("seen"))
     # A window with a shingle that occurs nowhere cannot occur itself: the join leaves it short of keys.
     prefix = (

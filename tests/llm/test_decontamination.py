@@ -68,3 +68,12 @@ def test_empty_tables(spark):
     bench = spark.createDataFrame([], "item_id long, text string")
     assert _found(contamination(docs, bench)) == [(1, 3, 0, ())]
     assert _found(contamination(docs.limit(0), bench)) == []
+
+
+def test_long_passage_of_benchmark_words(spark):
+    words = [f"w{i}" for i in range(60_000)]
+    docs = spark.createDataFrame([(1, "x " + " ".join(words) + " y"), (2, "clean text")], "doc_id long, text string")
+    items = spark.createDataFrame([("long", " ".join(words)), ("part", " ".join(words[500:513]))], "item_id string, text string")
+    rows = {r.doc_id: r for r in contamination(docs, items).collect()}
+    assert (rows[1].n_words, rows[1].n_hit, rows[1]["items"]) == (60_002, 60_000, ["long", "part"])
+    assert rows[2].n_hit == 0
