@@ -19,6 +19,9 @@ SAMPLE = 6000
 PARTS = 32
 GRAPH_NEIGHBOURS = 10
 SLACK = 1.1
+# Scores that agree in so many decimals are equal.
+DECIMALS = 12
+ROUNDING = 2e-12
 TARGET_RECALL = 0.98
 BLOCK = 20_000
 QUERY_EVERY = 50
@@ -134,17 +137,19 @@ def _search(count: int):
         if queries.num_rows and points.num_rows:
             asked, held = _unit(_matrix(queries.column("asked"))), _unit(_matrix(points.column("vector")))
             ids, names = points.column("ids").to_pylist(), queries.column("query").to_pylist()
-            wide = min(len(held), count + 10)
+            last = min(len(held), count) - 1
             for a in range(0, len(asked), 256):
                 near = asked[a : a + 256] @ held.T
-                best = np.argpartition(-near, wide - 1, axis=1)[:, :wide]
-                for i, rows in enumerate(best):
+                # Whatever is within rounding of the last place may take part in a tie.
+                least = -np.partition(-near, last, axis=1)[:, last] - ROUNDING
+                for i in range(len(near)):
+                    rows = np.flatnonzero(near[i] >= least[i])
                     # Summed row by row, equal vectors get equal scores wherever they stand.
                     scores = (held[rows] * asked[a + i]).sum(axis=1)
-                    found = sorted((-s, v) for s, r in zip(scores.tolist(), rows.tolist()) for v in ids[r])[:count]
+                    found = sorted((-round(s, DECIMALS), v, s) for s, r in zip(scores.tolist(), rows.tolist()) for v in ids[r])[:count]
                     out["query"] += [names[a + i]] * len(found)
-                    out["vec_id"] += [v for _, v in found]
-                    out["score"] += [-s for s, _ in found]
+                    out["vec_id"] += [v for _, v, _ in found]
+                    out["score"] += [s for _, _, s in found]
         return pa.table(out, pa.schema([("query", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
     return search
@@ -154,7 +159,8 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = N
     """The ``count`` nearest vectors by cosine for each query, its own row left out.
 
     ``embeddings`` has ``vec_id`` and ``embedding``; ``queries`` has the ``vec_id`` of some of its
-    rows. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``; ties go to the smaller vec_id.
+    rows. Returns ``query_id``, ``rank``, ``vec_id`` and ``score``; ties go to the smaller
+    vec_id, and scores that differ by rounding only are ties.
     Rows without an id and vectors that are null, empty, zero, not finite or of another length
     than most take no part; repeated rows count once. Equal vectors are compared once for all:
     of their ids, only the smallest can be among the nearest.
@@ -194,7 +200,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, count: int = N
     held = held.join(blocks, "part").select("part", every("n_asked").alias("q"), block("point", "n_held").alias("h"), "ids", "vector")
     found = routed.groupBy("part", "q", "h").cogroup(held.groupBy("part", "q", "h")).applyInArrow(_search(count + 1), "query long, vec_id long, score double")
 
-    order = [F.desc("score"), F.asc("vec_id")]
+    order = [F.round("score", DECIMALS).desc(), F.asc("vec_id")]
     best = found.withColumn("place", F.row_number().over(Window.partitionBy("query").orderBy(*order))).where(F.col("place") <= count + 1)
     answers = asked.select(F.col("vec_id").alias("query_id"), "point").join(best, F.col("point") == F.col("query")).where("query_id <> vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(*order))

@@ -43,3 +43,12 @@ def test_few_vectors(spark):
     rows = [(r.query_id, r["rank"], r.vec_id) for r in nearest_neighbours(table, table.where("vec_id = 0")).orderBy("rank").collect()]
     assert rows == [(0, 1, 1), (0, 2, 2)]
     assert nearest_neighbours(table.limit(0), table).count() == 0
+
+
+def test_vectors_of_one_direction_are_ties(spark):
+    rng = np.random.default_rng(3)
+    rows = [(i, rng.normal(size=8).tolist()) for i in range(300)]
+    rows += [(300 + i, [x * (1 + i / 7) for x in rows[50][1]]) for i in range(60)]
+    table = spark.createDataFrame([(i, v, "x") for i, v in reversed(rows)], "vec_id long, embedding array<double>, vector string")
+    found = nearest_neighbours(table, table.where("vec_id = 50")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [300, 301, 302, 303, 304]
