@@ -9,6 +9,7 @@ with most of its words.
 
 from __future__ import annotations
 
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -25,7 +26,9 @@ CHAIN = 32
 STRETCHES = 1500
 STRETCH_WORDS = 12
 SHARES = 64
+# Stretches with a longer word, in bytes, are learned from in words of so many characters.
 LONGEST_WORD = 60
+SHORT_WORD = 12
 SLOTS = 1 << 16
 UNKNOWN = "und"
 FOLDS = 5
@@ -164,6 +167,12 @@ class LanguageModel:
         return total / np.maximum(total.sum(axis=1, keepdims=True), 1e-12)
 
 
+def _in_short_words(stretch: str) -> str:
+    """The beginning of a stretch with its long words cut up, as in languages that don't put blanks between words."""
+    cut = (word[i : i + SHORT_WORD] for word in stretch.split(" ") for i in range(0, len(word), SHORT_WORD))
+    return " ".join(itertools.islice(cut, STRETCH_WORDS))
+
+
 def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Up to three stretches of each text, from places that its own words choose."""
     for batch in slices(batches):
@@ -175,8 +184,10 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 draw = zlib.crc32(words.hashes[a : a + 20].tobytes(), part)
                 start = a + draw % max(1, b - a - STRETCH_WORDS)
                 end = min(b, start + STRETCH_WORDS)
-                if (words.ends[start:end] - words.starts[start:end]).max() <= LONGEST_WORD:
-                    out["lang"].append(languages[k]), out["stretch"].append(words.joined(start, end)), out["draw"].append(draw)
+                stretch = words.joined(start, end)
+                if (words.ends[start:end] - words.starts[start:end]).max() > LONGEST_WORD:
+                    stretch = _in_short_words(stretch)
+                out["lang"].append(languages[k]), out["stretch"].append(stretch), out["draw"].append(draw)
         yield pa.RecordBatch.from_pydict(out, pa.schema([("lang", pa.string()), ("stretch", pa.string()), ("draw", pa.int64())]))
 
 

@@ -1,7 +1,10 @@
 """Language, quality and mixing: accuracy on documents held out, and defined results for odd rows."""
 
+import itertools
 import os
+import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -91,3 +94,30 @@ def test_rates_of_odd_rows(spark):
         for targets in ({"en": 0.5, "de": 0.5}, {"fr": 1.0}):
             assert mixing.domain_rates(documents, taught, targets).where("rate >= 0").count() == 5
     assert mixing.domain_rates(documents.limit(0), labelled, {"en": 1.0}).count() == 0
+
+
+def test_languages_without_blanks_are_learned(spark):
+    rng = random.Random(4)
+    clause = lambda: "".join(rng.choices("的一是在不了有和人这中大为上个国我以要他时来用们生到作地于出就分对成会可主发年动", k=rng.randrange(15, 60)))
+    english = "the of and to in is that it was for on are with as his they at be this from have or by one".split()
+    rows = [(i, "，".join(clause() for _ in range(6)) if i % 2 else " ".join(rng.choices(english, k=60)), "zh" if i % 2 else "en") for i in range(160)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.learn_languages(docs.where("doc_id < 100"))
+    told = {r.doc_id: r.lang_pred for r in language.tell_languages(docs.where("doc_id >= 100"), model).collect()}
+    assert told == {i: lang for i, _, lang in rows if i >= 100}
+
+
+def test_forward_backward_equals_the_sum_over_all_label_paths():
+    rng = np.random.default_rng(0)
+    scores, moves = rng.normal(size=(1, 5, 3)), rng.normal(size=(3, 3))
+    chance, pairs = np.zeros((5, 3)), np.zeros((3, 3))
+    total = 0
+    for path in itertools.product(range(3), repeat=5):
+        weight = np.exp(sum(scores[0, t, k] for t, k in enumerate(path)) + sum(moves[a, b] for a, b in zip(path, path[1:])))
+        total += weight
+        for t, k in enumerate(path):
+            chance[t, k] += weight
+        for a, b in zip(path, path[1:]):
+            pairs[a, b] += weight
+    got, got_pairs = language._forward_backward(scores, np.ones((1, 5), bool), moves)
+    assert np.allclose(got[0], chance / total) and np.allclose(got_pairs, pairs / total)
