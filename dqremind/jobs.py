@@ -17,20 +17,23 @@ from pyspark.sql import functions as F
 
 from dqremind import schemas
 from dqremind.operators import audience as aud
+from dqremind.operators import delivery as dlv
 from dqremind.operators import issues as iss
 from dqremind.operators import matching as mat
 from dqremind.operators import messages as msg
 from dqremind.operators import problems as prb
+from dqremind.operators import reach as rch
 from dqremind.operators import roster as ros
 from dqremind.operators import rules as rul
 from dqremind.operators import state as st
 from dqremind.operators import stats as sts
+from dqremind.operators import threads as thr
 from dqremind.operators import trends as trd
 from dqremind.plans import reminders as rem
 from dqremind.plans import run as runs
 from dqremind.session import work_folder
 from dqremind.sources import loaders, sinks
-from dqremind.sources.tables import load_tables, table_path
+from dqremind.sources.tables import load_tables, read_declared, table_path
 from dqremind.streaming import history as hist
 
 DEFAULT_AS_OF = "2026-07-01 12:30:45"
@@ -325,6 +328,60 @@ def save_send_times(
     return sinks.read_run_table(spark, store, schemas.SAVED_SETTINGS, as_of).drop("as_of")
 
 
+# -- deliveries and reach ------------------------------------------------------------------------
+def _delivery_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_declared(spark, table_path(base_dir, "delivery_reports"), schemas.DELIVERY_REPORTS)
+
+
+def delivery_outcomes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return dlv.delivery_outcomes(load_tables(spark, base_dir).send_log, _delivery_reports(spark, base_dir))
+
+
+def failing_addresses(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = _run(spark, base_dir)
+    return dlv.failing_addresses(_delivery_reports(spark, base_dir), r.t.user_accounts, r.roster, r.t.projects, r.t.statuses)
+
+
+def release_failed_sends(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = DEFAULT_AS_OF
+) -> DataFrame:
+    """Takes back the stamps of reminders that reached nobody, so that the next run sends them again.
+
+    Writes ``send_log`` without them, ``removed`` with them and ``project_settings`` without the
+    times that they left there; returns each rule's last send before and after.
+    """
+    out = out_dir or work_folder(spark, "release_failed_sends", base_dir)
+    r = _run(spark, base_dir, as_of)
+    failed = dlv.failed_sends(r.t.send_log, _delivery_reports(spark, base_dir), as_of)
+    failed.write.mode("overwrite").parquet(f"{out}/failed")
+    failed = spark.read.schema(failed.schema).parquet(f"{out}/failed")
+    rules = dlv.released_rules(r.owner_rules, r.group_rules, r.t.send_log, failed, as_of)
+    ruled_out = rules.where("failed > 0 AND stored_sent IS NOT NULL AND (new_sent IS NULL OR stored_sent > new_sent)")
+    r.t.send_log.join(failed, dlv.SEND, "left_semi").distinct().write.mode("overwrite").parquet(f"{out}/removed")
+    rul.without_send_times(r.t.project_settings, ruled_out).write.mode("overwrite").parquet(f"{out}/project_settings")
+    r.t.send_log.join(failed, dlv.SEND, "left_anti").write.mode("overwrite").parquet(f"{out}/send_log")
+    return rules.drop("stored_sent")
+
+
+def unreminded_issues(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = _run(spark, base_dir)
+    return rch.unreminded_issues(r.issues, r.awaiting, r.roster, r.owner_rules, r.valid_rules, r.members, r.deliverable)
+
+
+def ignored_reminders(spark: SparkSession, base_dir: str) -> DataFrame:
+    r = _run(spark, base_dir)
+    return rch.ignored_reminders(r.awaiting, r.issues, r.t.send_log, r.roster, r.valid_rules, r.members)
+
+
+def issue_threads(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes every issue with its whole history, in a folder per project, and reads them back."""
+    out = out_dir or work_folder(spark, "issue_threads", base_dir)
+    t = load_tables(spark, base_dir)
+    threads = thr.issue_threads(t.statuses, t.resolutions, t.projects, t.user_accounts)
+    thr.write_archive(threads, out)
+    return spark.read.schema(threads.schema).parquet(out).select(*threads.columns)
+
+
 # -- runs ------------------------------------------------------------------------------------
 def owner_reminders(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The owner path alone: writes messages, undeliverable people and stamps, returns the messages."""

@@ -411,3 +411,29 @@ def with_send_times(project_settings: DataFrame, send_times: DataFrame) -> DataF
         F.when(F.col("parsed"), each(n_rules, lambda i: F.coalesce(new_time(i), old_text(i)))).alias("sent"),
         F.when(F.col("parsed") & (has_owner_time | has_group_times), F.to_json(updated)).otherwise(F.col("settings")).alias("settings"),
     )
+
+
+def without_send_times(project_settings: DataFrame, rules: DataFrame) -> DataFrame:
+    """The settings store without the stored send times of ``rules`` (``project_id``, ``kind``, ``rule_id``).
+
+    Settings of projects without such a rule, and all their other values, stay as stored.
+    """
+    is_owner = F.col("kind") == "owner"
+    cleared = rules.groupBy("project_id").agg(
+        F.bool_or(is_owner).alias("clear_owner"), F.collect_set(F.when(~is_owner, F.col("rule_id"))).alias("clear_group")
+    )
+    times = F.transform(
+        _get("$.sent", "array<variant>"),
+        lambda time, i: F.when(~F.array_contains("clear_group", i), time),
+    )
+    has_group = F.size("clear_group") > 0
+    values = F.map_filter(
+        _get("$", "map<string,variant>"),
+        lambda k, v: ~((F.col("clear_owner") & (k == "self_sent")) | (has_group & (k == "sent"))),
+    )
+    nothing = F.create_map().cast("map<string,variant>")
+    updated = F.map_concat(values, F.when(has_group, F.create_map(F.lit("sent"), times.cast("variant"))).otherwise(nothing))
+    return parse_settings(project_settings).join(cleared, "project_id", "left").select(
+        "project_id",
+        F.when(F.col("parsed") & F.col("clear_owner").isNotNull(), F.to_json(updated)).otherwise(F.col("settings")).alias("settings"),
+    )

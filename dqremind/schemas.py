@@ -81,6 +81,21 @@ SEND_LOG = T.StructType(
     ]
 )
 
+# What the mail system says about sent messages; only the delivery jobs read it.
+DELIVERY_REPORTS = T.StructType(
+    [
+        T.StructField("report_id", T.LongType()),
+        T.StructField("as_of", T.TimestampNTZType()),
+        T.StructField("project_id", T.LongType()),
+        T.StructField("kind", T.StringType()),
+        T.StructField("rule_id", T.IntegerType()),
+        T.StructField("recipient", T.StringType()),
+        T.StructField("result", T.StringType()),
+        T.StructField("reported", T.TimestampNTZType()),
+        T.StructField("detail", T.StringType()),
+    ]
+)
+
 OUTBOX = T.StructType(
     [
         T.StructField("as_of", T.TimestampNTZType()),
