@@ -132,37 +132,114 @@ def find_licenses(documents: DataFrame, notices: DataFrame, least_dice: float =
     # A passage lacks too few of the pairs to lack all of these.
     by_length = F.array_sort("known", lambda a, b: F.length(b) - F.length(a))
     known = known.withColumn("telling", F.slice(by_length, F.lit(1), F.size("known") - F.col("least") + 1))
-    every = known.agg(F.collect_list(F.struct(*known.columns)).alias("notices")).withColumn("telling", F.array_distinct(F.flatten("notices.telling")))
+    every = known.agg(F.collect_list(F.struct(*known.columns)).alias("notices")).select(
+        "notices", F.array_distinct(F.flatten("notices.telling")).alias("telling"), F.array_max("notices.longest").alias("widest")
+    )
 
     texts = documents.where("text IS NOT NULL").select("doc_id", "text", _pairs(_words(F.col("text"))).alias("pairs")).crossJoin(F.broadcast(every))
-    told = texts.withColumn("told", F.array_intersect("pairs", "telling")).where(F.size("told") > 0).withColumn("row", F.monotonically_increasing_id())
-    likely = F.filter("notices", lambda n: F.arrays_overlap(n["telling"], F.col("told")))
-    met = told.select("row", "doc_id", "text", "pairs", F.explode(likely).alias("n")).select("row", "doc_id", "text", "pairs", "n.*")
-    places = F.filter(F.sequence(F.lit(1), F.size("pairs")), lambda i: F.array_contains("known", F.element_at("pairs", i)))
-    met = met.withColumn("places", places).where(F.size("places") >= F.col("least"))
-
-    def passage(start: Column, end: Column) -> Column:
-        held = F.array_distinct(F.slice("pairs", start, end - start + 1))
-        dice = 2 * F.size(F.array_intersect(held, "known")) / (F.size(held) + F.size("known"))
-        return F.struct(dice.alias("dice"), (start - end).alias("shortness"), start.alias("start"), end.alias("end"))
-
-    def best_from(k: Column) -> Column:
-        start = F.element_at("places", k)
-        ends = F.filter(F.slice("places", k + F.col("least") - 1, F.col("longest")), lambda end: end - start < F.col("longest"))
-        return F.array_max(F.transform(ends, lambda end: passage(start, end)))
-
-    starts = F.sequence(F.lit(1), F.size("places") - F.col("least") + 1)
-    alike = met.select("row", "doc_id", "text", "license", F.explode(F.transform(starts, best_from)).alias("at")).where(F.col("at.dice") >= least_dice)
-    together = alike.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.first("text").alias("text"), F.collect_set(F.struct("license", "at")).alias("all"))
-    beaten = lambda a: F.exists("all", lambda b: (b["license"] != a["license"]) & (b["at"]["dice"] > a["at"]["dice"]) & (b["at"]["start"] <= a["at"]["end"]) & (b["at"]["end"] >= a["at"]["start"]))
-    kept = together.select("doc_id", "text", F.explode(F.filter("all", lambda a: ~beaten(a))).alias("one")).select("doc_id", "text", "one.*")
-    # Each word with what follows it, so that the passage reads as in the text.
+    told = texts.withColumn("told", F.array_intersect("pairs", "telling")).where(F.size("told") > 0)
+    # Each word with what follows it, so that a passage reads as in the text.
     pieces = F.regexp_extract_all("text", F.lit(r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"), F.lit(0))
-    words = F.slice(pieces, F.col("at.start"), F.col("at.end") - F.col("at.start") + 2)
-    best = kept.groupBy("doc_id", "license").agg(F.max(F.struct("at.dice", "at.shortness", F.rtrim(F.array_join(words, "")).alias("passage"))).alias("best"))
+    likely = F.filter("notices", lambda n: F.arrays_overlap(n["telling"], F.col("told")))
+    told = told.select(F.monotonically_increasing_id().alias("row"), "doc_id", "pairs", pieces.alias("pieces"), likely.alias("likely"), "widest")
+    met = told.select("row", "doc_id", "widest", "pairs", "pieces", F.explode("likely").alias("n")).select("row", "doc_id", "widest", "pairs", "pieces", "n.*")
+    place = ["row", "doc_id", "widest", "license"]
+    passages = met.select(*place, "known", "least", "longest", F.explode(_windows()).alias("window"))
+    passages = passages.select(*place, "window", _alike_passages(least_dice).alias("alike"))
+    passages = passages.select(*place, "window", F.explode(_without_nested("alike")).alias("at"))
+    words = F.slice("window.pieces", F.col("at.start"), F.col("at.end") - F.col("at.start") + 2)
+    passages = passages.select(
+        *place, "at.dice", *[(F.col("window.offset") + F.col(f"at.{c}")).alias(c) for c in ("start", "end")],
+        F.rtrim(F.array_join(words, "")).alias("passage"),
+    )
+    shortness = F.col("start") - F.col("end")
+    best = _most_alike(passages).groupBy("doc_id", "license").agg(F.max(F.struct("dice", shortness.alias("shortness"), "passage")).alias("best"))
     return best.select("doc_id", "license", "best.dice", "best.passage")
 
 
+def _windows() -> Column:
+    """Stretches of twice a notice's longest passage, each beginning where the first half of the one before ends.
+
+    A passage that starts in the first half of a stretch ends within it. Only stretches with enough of the notice's pairs are cut out.
+    """
+    length = 2 * F.col("longest")
+    offsets = F.filter(
+        F.sequence(F.lit(0), F.size("pairs"), F.col("longest")),
+        lambda offset: F.size(F.array_intersect(F.slice("pairs", offset + 1, length), "known")) >= F.col("least"),
+    )
+    return F.transform(
+        offsets,
+        lambda offset: F.struct(
+            offset.alias("offset"), F.slice("pairs", offset + 1, length).alias("pairs"), F.slice("pieces", offset + 1, length + 1).alias("pieces")
+        ),
+    )
+
+
+def _alike_passages(least_dice: float) -> Column:
+    """For each start in the first half of ``window``, the passage most like the notice, if it is alike enough.
+
+    Counts grow with the passage's end: a pair is new to it if it last occurred before the start.
+    """
+    pairs = F.col("window.pairs")
+
+    def item(pair: Column, i: Column) -> Column:
+        back = F.array_position(F.reverse(F.slice(pairs, F.lit(1), i)), pair).cast("int")
+        before = F.when(back > 0, i + 1 - back).otherwise(0)  # where the same pair was last; 0 if nowhere
+        return F.struct((i + 1).alias("at"), before.alias("before"), F.array_contains("known", pair).cast("int").alias("known"))
+
+    def from_start(items: Column, start: Column) -> Column:
+        def add(seen: Column, item: Column) -> Column:
+            is_new = item["before"] < start
+            held = F.when(is_new, seen["held"] + 1).otherwise(seen["held"])
+            shared = F.when(is_new, seen["shared"] + item["known"]).otherwise(seen["shared"])
+            here = F.struct((2 * shared / (held + F.size("known"))).alias("dice"), (-item["at"]).alias("back"))
+            best = F.greatest(seen["best"], F.when(item["known"] == 1, here))
+            return F.struct(held.alias("held"), shared.alias("shared"), best.alias("best"))
+
+        none = F.struct(F.lit(0).alias("held"), F.lit(0).alias("shared"), F.struct(F.lit(0.0).alias("dice"), F.lit(0).alias("back")).alias("best"))
+        found = lambda seen: F.struct(seen["best"]["dice"].alias("dice"), start.alias("start"), (-seen["best"]["back"]).alias("end"))
+        return F.aggregate(F.slice(items, start, F.col("longest")), none, add, found)
+
+    def all_starts(items: Column) -> Column:
+        starts = F.filter(F.slice(items, F.lit(1), F.col("longest")), lambda item: item["known"] == 1)
+        return F.filter(F.transform(starts, lambda item: from_start(items, item["at"])), lambda at: at["dice"] >= least_dice)
+
+    # As a lambda's argument, the items are worked out once and not again for each start.
+    return F.transform(F.array(F.transform(pairs, item)), all_starts)[0]
+
+
+def _without_nested(passages: str) -> Column:
+    """The passages but for those that lie within a more alike one, or around it."""
+    def beats(a: Column, b: Column) -> Column:
+        nested = ((a["start"] <= b["start"]) & (a["end"] >= b["end"])) | ((a["start"] >= b["start"]) & (a["end"] <= b["end"]))
+        shorter = (a["dice"] == b["dice"]) & (a["end"] - a["start"] < b["end"] - b["start"])
+        return nested & ((a["dice"] > b["dice"]) | shorter)
+
+    return F.filter(passages, lambda b: ~F.exists(passages, lambda a: beats(a, b)))
+
+
+def _most_alike(passages: DataFrame) -> DataFrame:
+    """The passages that overlap no more alike one of another licence.
+
+    A text is cut into blocks as long as the longest possible passage (``widest``). A passage is
+    judged in the block where it starts; all that can overlap it there are sent to that block too.
+    """
+    first, last = (F.floor(F.col(c) / F.col("widest")).cast("int") for c in ("start", "end"))
+    sent = passages.withColumn("home", first).withColumn("block", F.explode(F.sequence(first - 1, last)))
+    mine = F.col("block") == F.col("home")
+    text = F.when(mine, F.col("passage")).alias("passage")
+    one = F.struct((-F.col("dice")).alias("unlike"), "license", "dice", "start", "end", mine.alias("mine"), text)
+    blocks = sent.groupBy("row", "doc_id", "block").agg(F.array_sort(F.collect_list(one)).alias("all"))
+
+    def beaten(a: Column) -> Column:
+        def beats(b: Column) -> Column:
+            return (b["dice"] > a["dice"]) & (b["license"] != a["license"]) & (b["start"] <= a["end"]) & (b["end"] >= a["start"])
+
+        return (F.get("all", F.lit(0))["dice"] > a["dice"]) & F.exists("all", beats)
+
+    return blocks.select("doc_id", F.explode(F.filter("all", lambda a: a["mine"] & ~beaten(a))).alias("one")).select("doc_id", "one.*")
+
+
 def licensed_passages(spark, tables: str) -> DataFrame:
     """Licence notices in the ``documents`` table."""
     return find_licenses(spark.read.parquet(f"{tables}/documents.parquet"), templates(spark))
