@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dqremind.functions import trunc_hour, trunc_minute, ts_literal
@@ -54,3 +54,38 @@ def merge_send_state(stored: DataFrame, new: DataFrame) -> DataFrame:
     return stored.unionByName(new).groupBy("project_id", "kind", "rule_id").agg(
         F.max("last_as_of").alias("last_as_of"), F.max("sent").alias("sent")
     )
+
+
+RULE_CONTENT = ["usernames", "group_ids", "days", "frequency", "condition", "details"]
+
+
+def continued_rules(old_rules: DataFrame, new_rules: DataFrame) -> DataFrame:
+    """Where each group rule stands after an edit of the settings: ``project_id``, ``old_rule_id``, ``rule_id``.
+
+    A rule goes on as one of its project with the same content, null or not. Of several alike,
+    the first goes on as the first, the second as the second. Removed and changed rules have no row.
+    """
+    alike = Window.partitionBy("project_id", *RULE_CONTENT).orderBy("rule_id")
+
+    def numbered(rules: DataFrame, name: str) -> DataFrame:
+        # Structs are equal when their fields are, nulls included.
+        content = F.struct(*RULE_CONTENT, F.row_number().over(alike).alias("place"))
+        return rules.select("project_id", F.col("rule_id").alias(name), content.alias("content"))
+
+    pairs = numbered(old_rules, "old_rule_id").join(numbered(new_rules, "rule_id"), ["project_id", "content"])
+    return pairs.select("project_id", "old_rule_id", "rule_id")
+
+
+def carry_over_send_log(send_log: DataFrame, continued: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The send log with group rules at their new positions, and the rows of rules that don't go on.
+
+    Rows of other kinds stay. Repeated rows count once.
+    """
+    old = send_log.distinct().withColumnRenamed("rule_id", "old_rule_id")
+    is_group = F.col("kind") == "group"
+    of_groups, others = old.where(is_group), old.where(~is_group).withColumn("rule_id", F.col("old_rule_id"))
+    key = ["project_id", "old_rule_id"]
+    columns = ["as_of", "project_id", "kind", "rule_id", "old_rule_id", "sent"]
+    kept = of_groups.join(continued, key).select(*columns).unionByName(others.select(*columns))
+    left_out = of_groups.join(continued, key, "left_anti").withColumnRenamed("old_rule_id", "rule_id")
+    return kept, left_out.select(*send_log.columns)
