@@ -77,7 +77,7 @@ def write_run(spark: SparkSession, run: ReminderRun, folders: RunFolders, path:
     earlier = sinks.last_attempts(spark, folders.finished).where(F.col("as_of") == ts_literal(run.as_of)).first()
     attempt = earlier.attempt + 1 if earlier else 0
     part = f"{path}_" if path else ""
-    sinks.write_attempt(getattr(run, f"{part}outbox").select(*schemas.OUTBOX_COLUMNS), folders.outbox, run.as_of, attempt)
+    sinks.write_attempt(run.outbox_to_write(path), folders.outbox, run.as_of, attempt)
     undeliverable = getattr(run, f"{part}undeliverable").select(*schemas.UNDELIVERABLE_COLUMNS)
     sinks.write_attempt(undeliverable, folders.undeliverable, run.as_of, attempt)
     stamps = getattr(run, f"{part}state" if path else "state_updates").select(*schemas.SEND_LOG_COLUMNS)

@@ -17,11 +17,14 @@ from pyspark.errors import AnalysisException
 from dqremind import schemas
 from dqremind.functions import ts_literal
 
+# Messages to many people repeat long texts; a file holds each text once if all of them fit into this many bytes.
+REPEATED_TEXTS = {"parquet.dictionary.page.size": str(64 << 20)}
+
 
 def write_run_partition(df: DataFrame, path: str, as_of: str | _dt.datetime) -> None:
     """Replaces the rows of the run at ``as_of`` under ``path``; keeps all others."""
     time = str(as_of).replace("T", " ").replace(":", "%3A")
-    df.drop("as_of").write.mode("overwrite").parquet(f"{path}/as_of={time}")
+    df.drop("as_of").write.mode("overwrite").options(**REPEATED_TEXTS).parquet(f"{path}/as_of={time}")
 
 
 def read_run_table(
@@ -86,7 +89,7 @@ def last_attempts(spark: SparkSession, finished: str) -> DataFrame:
 def write_attempt(df: DataFrame, path: str, as_of: str | _dt.datetime, attempt: int) -> None:
     """Writes one table of an attempt at the run of ``as_of``; readers see it once the attempt is finished."""
     time = str(as_of).replace("T", " ").replace(":", "%3A")
-    df.drop("as_of").write.mode("overwrite").parquet(f"{path}/as_of={time}/attempt={attempt}")
+    df.drop("as_of").write.mode("overwrite").options(**REPEATED_TEXTS).parquet(f"{path}/as_of={time}/attempt={attempt}")
 
 
 def finish_attempt(spark: SparkSession, finished: str, as_of: str | _dt.datetime, attempt: int) -> None:

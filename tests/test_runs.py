@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 
 from dqremind import jobs
 from dqremind.operators import matching as mat
+from dqremind.operators import messages as msg
 from dqremind.plans import run as runs
 from dqremind.plans.reminders import MessageSettings, ReminderRun
+from dqremind.sources import sinks
 from dqremind.sources.tables import load_tables
 from tests import handmade
 
@@ -84,3 +86,19 @@ def test_readers_see_one_attempt_or_the_other(spark, scratch, monkeypatch):
         runs.write_run(spark, run, runs.RunFolders(scratch))
         before = read()
         assert all(sender in row for row in before[0]) and before[0] == expected
+
+
+def test_recipients_of_a_long_text_are_split(spark, scratch):
+    people = [(1, 0, f"user{n}", f"user{n}@example.org") for n in range(400)] + [(1, 1, "ana", "ana@example.org"), (2, 0, "ben", "ben@example.org")]
+    recipients = spark.createDataFrame(people, "project_id long, rule_id int, username string, email string")
+    long = "<tr><td>x</td></tr>" * 55_000
+    bodies = spark.createDataFrame([(1, 0, long), (1, 1, "short"), (3, 0, "nobody's")], "project_id long, rule_id int, body string")
+    got = msg.addressed(recipients, bodies)
+    plain = recipients.join(bodies, ["project_id", "rule_id"])
+    digest = lambda df: df.select("project_id", "rule_id", "username", "email", F.sha2("body", 256))
+    assert _rows(digest(got)) == _rows(digest(plain))
+    in_task = got.groupBy(F.spark_partition_id()).agg(F.sum(F.length("body")).alias("text"))
+    assert in_task.agg(F.max("text")).first()[0] < 5 * msg.TEXT_BYTES < 400 * len(long) // 2
+    sinks.write_attempt(got.withColumn("as_of", F.lit(0)), scratch, "2026-07-01 12:30:45", 0)
+    files = [os.path.join(folder, name) for folder, _, names in os.walk(scratch) for name in names]
+    assert sum(map(os.path.getsize, files)) < 20 * len(long)
