@@ -18,6 +18,17 @@ from dqremind.operators.issues import awaiting_flag, latest_entries
 
 MICROS_PER_DAY = 86_400_000_000
 
+# A task takes about this many history entries.
+TASK_ROWS = 250_000
+
+
+def by_issue(resolutions: DataFrame) -> DataFrame:
+    """History with each issue's entries in one task, in more tasks the larger it is.
+
+    What is worked out per issue afterwards takes about the same memory per task at any size.
+    """
+    return resolutions.repartition(resolutions.count() // TASK_ROWS + 1, "status_id")
+
 
 def distinct_entries_by_issue(resolutions: DataFrame) -> DataFrame:
     """History with each entry once."""
@@ -92,13 +103,19 @@ def attributed_entries(resolutions: DataFrame, statuses: DataFrame) -> DataFrame
 
 def author_activity(resolutions: DataFrame, statuses: DataFrame) -> DataFrame:
     """Per project and author: entries, issues, requested responses, last entry time."""
-    entries = attributed_entries(resolutions, statuses)
-    return entries.groupBy("project_id", "user_id").agg(
+    entries = attributed_entries(by_issue(resolutions), statuses)
+    # Issues are counted where their entries are, so only authors go through a second shuffle.
+    of_issue = entries.groupBy("status_id", "project_id", "user_id").agg(
         F.count("*").alias("entries"),
-        F.countDistinct("status_id").alias("issues"),
         F.count(F.when(F.col("response_requested") == 1, True)).alias("requested"),
         F.max("ts").alias("last_ts"),
     )
+    return of_issue.groupBy("project_id", "user_id").agg(
+        F.sum("entries").alias("entries"),
+        F.count("status_id").alias("issues"),
+        F.sum("requested").alias("requested"),
+        F.max("last_ts").alias("last_ts"),
+    )
 
 
 def status_transitions(resolutions: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from dqremind import jobs, schemas
 from dqremind.functions import plus_days, ts_literal
+from dqremind.operators import stats
 from dqremind.operators.rules import unpack_owner_rules
 from dqremind.sources import loaders, sinks
 
@@ -30,6 +31,30 @@ def test_send_log_keeps_earlier_rows(spark, data_dir, scratch):
     assert _rows(got) == _rows(earlier.select(*got.columns).union(jobs._run(spark, tables).state_updates.select(*got.columns)))
 
 
+def test_a_long_send_log_takes_few_files(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "sf0.01")
+    runs = spark.read.parquet(f"{tables}/send_log.parquet").select("as_of").distinct().count()
+    jobs.write_send_log(spark, tables, scratch)
+    files = [name for _, _, names in os.walk(scratch) for name in names if name.endswith(".parquet")]
+    assert len(files) < runs / 2
+
+
+def test_history_is_dealt_to_more_tasks_as_it_grows(spark, monkeypatch):
+    monkeypatch.setattr(stats, "TASK_ROWS", 100)
+    day = "timestamp_ntz'2026-06-01 00:00:00' + make_interval(0, 0, 0, cast(id % 9 as int))"
+    columns = ["id AS res_id", "id % 500 AS status_id", "id % 7 AS user_id", f"{day} AS ts", "'OPEN' AS current_query_status", "1 AS response_requested"]
+    entries = spark.range(5000).selectExpr(*columns)
+    issues = spark.range(500).selectExpr("id AS status_id", "id % 3 AS project_id", "id AS assigned_user_id")
+    dealt = stats.by_issue(entries)
+    assert dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 600
+    assert dealt.select("status_id", F.spark_partition_id()).distinct().count() == 500
+    got = stats.author_activity(entries.union(entries.limit(50)), issues)
+    plain = entries.join(issues, "status_id").groupBy("project_id", "user_id").agg(
+        F.count("*"), F.countDistinct("status_id"), F.sum("response_requested"), F.max("ts")
+    )
+    assert _rows(got) == _rows(plain)
+
+
 def test_estimates_lie_within_five_percent(spark, data_dir):
     for tables in ("sf0.01", "sf0.1"):
         folder = os.path.join(data_dir, tables)
