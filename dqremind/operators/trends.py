@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dqremind.functions import is_exactly, plus_days, trunc_hour, trunc_minute, ts_literal
 from dqremind.operators.issues import awaiting_flag, latest_entries
-from dqremind.operators.stats import MICROS_PER_DAY, distinct_entries_by_issue
+from dqremind.operators.stats import MICROS_PER_DAY, by_issue, distinct_entries_by_issue
 
 MICROS_PER_MINUTE = 60_000_000
 
@@ -174,7 +174,7 @@ def reminder_response(
 def _waiting_changes(statuses: DataFrame, resolutions: DataFrame, days: int) -> DataFrame:
     """Times at which an issue starts or stops to await a response, or to be answered within ``days``."""
     waits = awaiting_flag(F.col("current_query_status"), F.col("response_requested")).alias("waits")
-    moments = resolutions.where("ts IS NOT NULL").groupBy("status_id", "ts").agg(F.max(F.struct("res_id", waits)).alias("state"))
+    moments = by_issue(resolutions).where("ts IS NOT NULL").groupBy("status_id", "ts").agg(F.max(F.struct("res_id", waits)).alias("state"))
     order = Window.partitionBy("status_id").orderBy("ts")
     spans = moments.select("status_id", "ts", F.lead("ts").over(order).alias("next_ts"), F.max("state").over(order)["waits"].alias("waits"))
     answered_from = F.when(F.col("next_ts").isNotNull(), F.greatest("ts", plus_days(F.col("next_ts"), F.lit(-days))))
