@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 
 from dqremind import schemas
 from dqremind.functions import ts_literal
+from dqremind.operators.messages import dealt_out
 from dqremind.operators.rules import with_send_times
 from dqremind.plans.reminders import MessageSettings, ReminderRun
 from dqremind.sources import sinks
@@ -91,7 +92,7 @@ def _read(spark: SparkSession, out_dir: str, name: str, schema: T.StructType, as
 
 
 def read_outbox(spark: SparkSession, out_dir: str, as_of: str | _dt.datetime | None = None) -> DataFrame:
-    return _read(spark, out_dir, "outbox", schemas.OUTBOX, as_of)
+    return dealt_out(_read(spark, out_dir, "outbox", schemas.OUTBOX, as_of))
 
 
 def read_undeliverable(spark: SparkSession, out_dir: str, as_of: str | _dt.datetime | None = None) -> DataFrame:

@@ -102,3 +102,16 @@ def test_recipients_of_a_long_text_are_split(spark, scratch):
     sinks.write_attempt(got.withColumn("as_of", F.lit(0)), scratch, "2026-07-01 12:30:45", 0)
     files = [os.path.join(folder, name) for folder, _, names in os.walk(scratch) for name in names]
     assert sum(map(os.path.getsize, files)) < 20 * len(long)
+
+
+def test_a_stored_outbox_is_read_in_small_shares(spark, scratch):
+    finished, as_of = runs.RunFolders(scratch), "2026-07-01 12:30:45"
+    people = spark.range(400).selectExpr("1L AS project_id", "'group' AS kind", "0 AS rule_id", "concat('user', id) AS username", "concat('user', id, '@example.org') AS recipient")
+    fixed = people.selectExpr("*", "'from@example.org' AS sender", "'subject' AS subject", "repeat('<tr><td>x</td></tr>', 55000) AS body", "0 AS as_of")
+    sinks.write_attempt(fixed, finished.outbox, as_of, 0)
+    sinks.finish_attempt(spark, finished.finished, as_of, 0)
+    got = runs.read_outbox(spark, scratch, as_of)
+    in_task = got.groupBy(F.spark_partition_id()).agg(F.sum(F.length("body")).alias("text"), F.count("*").alias("n"))
+    most, rows = in_task.agg(F.max("text"), F.sum("n")).first()
+    assert rows == 400 and most < 3 * msg.TEXT_BYTES
+    assert got.select("username").distinct().count() == 400
