@@ -136,8 +136,8 @@ def reminder_schedule_replay(
     first = ReminderRun(tables, start, messages)
     for as_of in times:
         write_run(spark, first.again(with_written_log(spark, tables, folders), as_of), folders)
-    outbox = read_outbox(spark, out_dir)
-    return outbox.where(outbox.as_of.isin([t.isoformat(sep=" ") for t in times]))
+    outbox = _read(spark, out_dir, "outbox", schemas.OUTBOX)
+    return dealt_out(outbox.where(outbox.as_of.isin([t.isoformat(sep=" ") for t in times])))
 
 
 def save_send_times(spark: SparkSession, tables: TrackerTables, store: str, as_of: str | _dt.datetime) -> None:
