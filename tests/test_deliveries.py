@@ -79,3 +79,11 @@ def test_one_project_can_be_read_alone_from_the_archive(spark, data_dir, scratch
     project = threads.first().project_id
     alone = spark.read.parquet(f"{scratch}/project_id={project}")
     assert alone.count() == threads.where(threads.project_id == project).count() > 0
+
+
+def test_reading_issues_takes_no_folder_per_project(spark, data_dir, scratch):
+    threads = jobs.issue_threads(spark, os.path.join(data_dir, "sf0.01"), scratch)
+    folders = [name for name in os.listdir(scratch) if name.startswith("project_id=")]
+    assert len(threads.inputFiles()) < len(folders)
+    archived = spark.read.schema(threads.schema).parquet(scratch).select(*threads.columns)
+    assert sorted(map(repr, archived.collect())) == sorted(map(repr, threads.collect()))
