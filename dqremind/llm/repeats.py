@@ -228,11 +228,30 @@ _SENT = pa.schema([
 _FOUND = pa.schema([("doc_id", pa.int64()), ("text_key", pa.int32()), ("starts", pa.binary()), ("ends", pa.binary())])
 
 
+def _by_print(prints: np.ndarray) -> np.ndarray:
+    """The order by fingerprint; equal ones keep theirs.
+
+    Sorting numbers is several times as fast as sorting places by them, so each number holds
+    the first bits of a fingerprint and its place. The few places where that isn't enough to
+    tell two fingerprints apart are put right afterwards.
+    """
+    low = np.uint64((1 << len(prints).bit_length()) - 1)
+    packed = np.sort((prints & ~low) | np.arange(len(prints), dtype=np.uint64))
+    order, heads = (packed & low).astype(np.int64), packed & ~low
+    found = prints[order]
+    for head in np.unique(heads[1:][(heads[1:] == heads[:-1]) & (found[1:] != found[:-1])]):
+        group = slice(np.searchsorted(heads, head), np.searchsorted(heads, head, side="right"))
+        order[group] = order[group][np.argsort(found[group], kind="stable")]
+    return order
+
+
 def _same(prints: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The order by suffix and document, and for each place in it that of the suffix's first document."""
-    order = np.lexsort((docs, prints))
+    by_doc = np.argsort(docs, kind="stable")
+    order = by_doc[_by_print(prints[by_doc])]
+    found = prints[order]
     new = np.ones(len(order), dtype=bool)
-    new[1:] = prints[order][1:] != prints[order][:-1]
+    new[1:] = found[1:] != found[:-1]
     return order, np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
 
 
@@ -307,10 +326,12 @@ def _match_batch(index: SuffixLevels, whole: SuffixLevels, rows: list[dict], num
 def _held_against(index: SuffixLevels, prints: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """Which strings a smaller document has, in the index or in this batch, which then joins the index."""
     order, first = _same(prints, docs)
-    repeated = index.seen_before(prints, docs)
-    repeated[order] |= docs[order] > docs[order][first]
+    # Looking strings up in order is much faster than in the order of the text.
+    prints, docs = prints[order], docs[order]
+    repeated = np.empty(len(order), dtype=bool)
+    repeated[order] = index.seen_before(prints, docs) | (docs > docs[first])
     new = first == np.arange(len(first))
-    index.add(prints[order][new], docs[order][new])
+    index.add(prints[new], docs[new])
     return repeated
 
 

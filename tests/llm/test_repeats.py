@@ -56,3 +56,14 @@ def test_long_texts_are_cut_with_overlap(monkeypatch):
     batch = pa.RecordBatch.from_pydict({"text": ["a" * 49, text]})
     starts = [p + i for _, data, rows, places, bounds in repeats.pieces([batch]) for p, a, b in zip(places, bounds, bounds[1:]) for i in range(b - a - 49)]
     assert starts == list(range(1234 - 49))
+
+
+def test_fingerprints_with_equal_first_bits_are_told_apart():
+    rng = np.random.default_rng(2)
+    heads = rng.integers(0, 1 << 63, 40, dtype=np.uint64) & ~np.uint64(0xFFFF)
+    for prints in (rng.choice(heads, 3000) | rng.integers(0, 9, 3000, dtype=np.uint64), heads[:1], heads[:0]):
+        docs = rng.integers(0, 50, len(prints))
+        order, first = repeats._same(prints, docs)
+        assert np.array_equal(order, np.lexsort((docs, prints)))
+        found = prints[order]
+        assert np.array_equal(first, np.searchsorted(found, found))
