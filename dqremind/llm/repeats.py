@@ -7,15 +7,18 @@ fingerprints, so a sorted array of fingerprints serves as its suffix array.
 Only suffixes that may repeat are kept. In every 50 bytes, the 24 bytes with the lowest
 hash are the anchor; equal strings have equal anchors. One scan finds the anchors that
 several documents have and marks them in a bit table of fixed size, which only ever lets
-too many through. A second scan sends the stretches around marked anchors to the tasks
-that own these anchors, in batches by doc_id. Each task takes its anchors in several
-shares, one after the other, and keeps a logarithmic family of arrays for the share at
-hand: a batch of new suffixes becomes an array of its own, is held against all existing
-ones, and arrays of about one size are merged.
+too many through. Further scans send the stretches around marked anchors to the tasks
+that own these anchors, in batches by doc_id. Stretches overlap and take more room than the
+text, so each scan sends those of a part of the anchors, and their files are gone before the
+next one starts. Each task takes its anchors in several shares, one after the other, and
+keeps a logarithmic family of arrays for the share at hand: a batch of new suffixes becomes
+an array of its own, is held against all existing ones, and arrays of about one size are
+merged.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 from collections.abc import Iterator
 
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dqremind.llm.storage import stored
-from dqremind.llm.words import RangeHashes, mixed, text_bytes
+from dqremind.llm.words import RangeHashes, mixed, slices, text_bytes
 
 LENGTH = 50
 # Long enough to be rarely shared by chance, however large the corpus.
@@ -37,6 +40,10 @@ TABLE_BITS = 27
 SEEN_BITS = 26
 PIECE_BYTES = 1 << 20
 BATCHES = 8
+# The anchors are dealt out to this many scans.
+SCANS = 2
+# A task packs its stretches once they have this many bytes, so that many of them share a packet.
+SENT_BYTES = 32 << 20
 # A task holds the suffixes of one share of its anchors at a time.
 SHARES = 4
 NO_ID = np.iinfo(np.int64).max
@@ -156,8 +163,8 @@ def _runs(wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(change == 1), np.flatnonzero(change == -1) - 1
 
 
-def _send_stretches(table, shares: int, limits: np.ndarray):
-    """The stretches around marked anchors, for the share that has the anchor, packed by batch.
+def _send_stretches(table, shares: int, limits: np.ndarray, scan: int):
+    """The stretches around this scan's marked anchors, for the share that has the anchor, packed by batch.
 
     What an earlier text of the same piece has is settled here: such stretches go out as
     ranges to remove, so a string that very many texts have is sent once a piece.
@@ -165,52 +172,92 @@ def _send_stretches(table, shares: int, limits: np.ndarray):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = np.frombuffer(table.value, np.uint8)
+        waiting, filled = [], 0
         for batch, data, rows, places, bounds in pieces(batches):
             ids = batch.column("doc_id").fill_null(NO_ID).to_numpy()
             starts, anchors, keys = _anchored(data, bounds)
-            slot = (keys[anchors] >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+            # Neighbouring strings mostly share their anchor, so what depends on it is worked out once for all of them.
+            head = np.flatnonzero(np.diff(anchors, prepend=-1))
+            count = np.diff(head, append=len(anchors))
+            kinds = keys[anchors[head]]
+            slot = (kinds >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
             marked = (marks[slot >> 3] >> (slot & 7).astype(np.uint8)) & 1 == 1
-            starts, anchors = starts[marked], anchors[marked]
-            if not len(starts):
+            marked &= kinds % np.uint64(SCANS) == scan
+            if not marked.any():
                 continue
-            prints = RangeHashes(data)(starts, starts + LENGTH)
-            piece = np.searchsorted(bounds, starts, side="right") - 1
+            wanted = np.repeat(marked, count)
+            starts, anchors = starts[wanted], anchors[wanted]
+            piece = np.searchsorted(bounds, anchors, side="right") - 1
             own = ids[rows[piece]]
-            order, first = _same(prints, own)
-            settled = np.empty(len(order), dtype=bool)
-            settled[order] = own[order] > own[order][first]
+            # Only strings whose anchor this piece has more than once may repeat in it.
+            settled = np.zeros(len(starts), dtype=bool)
+            again = np.flatnonzero(np.repeat(_repeated(kinds[marked]), count[marked]))
+            if len(again):
+                prints = RangeHashes(data)(starts[again], starts[again] + LENGTH)
+                order, first = _same(prints, own[again])
+                settled[again[order]] = own[again[order]] > own[again[order[first]]]
             # A stretch ends where the anchor, the outcome or the text changes, or strings are left out.
             cut = np.ones(len(starts), dtype=bool)
             cut[1:] = (np.diff(starts) != 1) | (np.diff(piece) != 0) | (settled[1:] != settled[:-1]) | (~settled[1:] & (np.diff(anchors) != 0))
             head = np.flatnonzero(cut)
             tail = np.append(head[1:], len(starts)) - 1
             done = settled[head]
-            owner = np.where(done, piece[head] % shares, (keys[anchors[head]] % np.uint64(shares)).astype(np.int64))
+            owner = np.where(done, piece[head] % shares, (keys[anchors[head]] // np.uint64(SCANS) % np.uint64(shares)).astype(np.int64))
             level = np.where(done, -1, np.searchsorted(limits, own[head], side="right"))
-            group = owner * (BATCHES + 2) + level + 1
-            order = np.argsort(group, kind="stable")
-            head, tail, group = head[order], tail[order], group[order]
             low, size = starts[head], starts[tail] + LENGTH - starts[head]
-            size_sent = np.where(settled[head], 0, size)
-            filled = np.concatenate([[0], np.cumsum(size_sent)])
-            sent = data[np.repeat(low - filled[:-1], size_sent) + np.arange(filled[-1])]
+            sent = _taken(data, low, np.where(done, 0, size))
             doc = rows[piece[head]]
-            columns = {
-                "docs": own[head],
-                "text_keys": batch.column("text_key").to_numpy()[doc],
-                "starts": (low + places[piece[head]] - bounds[piece[head]]).astype(np.int32),
-                "sizes": size.astype(np.int32),
-            }
-            edges = np.append(np.flatnonzero(np.diff(group, prepend=-1)), len(group)).tolist()
-            out = {name: [_pack(x[a:b]) for a, b in zip(edges, edges[1:])] for name, x in columns.items()}
-            out["data"] = [_pack(sent[filled[a] : filled[b]]) for a, b in zip(edges, edges[1:])]
-            out["n"], out["n_bytes"] = np.diff(edges), np.diff(filled[edges])
-            out["share"], out["batch"] = group[edges[:-1]] // (BATCHES + 2), group[edges[:-1]] % (BATCHES + 2) - 1
-            yield pa.RecordBatch.from_pydict(out, _SENT)
+            waiting.append((
+                owner * (BATCHES + 2) + level + 1,
+                own[head],
+                batch.column("text_key").to_numpy()[doc],
+                (low + places[piece[head]] - bounds[piece[head]]).astype(np.int32),
+                size.astype(np.int32),
+                sent,
+            ))
+            filled += len(sent)
+            if filled >= SENT_BYTES:
+                yield _packets(waiting)
+                waiting, filled = [], 0
+        if waiting:
+            yield _packets(waiting)
 
     return send
 
 
+def _repeated(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    order = np.argsort(values)
+    same = np.diff(values[order]) == 0
+    found = np.empty(len(values), dtype=bool)
+    found[order] = np.append(same, False) | np.append(False, same)
+    return found
+
+
+def _taken(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The bytes of several ranges, one after the other."""
+    ends = np.cumsum(sizes)
+    return data[np.repeat(starts - ends + sizes, sizes) + np.arange(ends[-1])]
+
+
+def _packets(waiting: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    """One row for each share and batch with all its stretches."""
+    group, docs, text_keys, starts, sizes, data = (np.concatenate(x) for x in zip(*waiting))
+    # Settled stretches go without their bytes.
+    n_bytes = np.where(group % (BATCHES + 2) == 0, 0, sizes).astype(np.int64)
+    begin = np.cumsum(n_bytes) - n_bytes
+    order = np.argsort(group, kind="stable")
+    edges = np.append(np.flatnonzero(np.diff(group[order], prepend=-1)), len(group)).tolist()
+    groups = [order[a:b] for a, b in zip(edges, edges[1:])]
+    columns = {"docs": docs, "text_keys": text_keys, "starts": starts, "sizes": sizes}
+    out = {name: [_pack(x[g]) for g in groups] for name, x in columns.items()}
+    out["data"] = [_pack(_taken(data, begin[g], n_bytes[g])) for g in groups]
+    out["n"], out["n_bytes"] = [len(g) for g in groups], [int(n_bytes[g].sum()) for g in groups]
+    found = group[order[edges[:-1]]]
+    out["share"], out["batch"] = found // (BATCHES + 2), found % (BATCHES + 2) - 1
+    return pa.RecordBatch.from_pydict(out, _SENT)
+
+
 def _pack(values: np.ndarray) -> bytes:
     return pa.compress(values.tobytes(), codec="zstd", asbytes=True)
 
@@ -304,7 +351,8 @@ def _match_batch(index: SuffixLevels, whole: SuffixLevels, rows: list[dict], num
         return
     data = _unpack(rows, "data", np.uint8, "n_bytes")
     begin = np.cumsum(size, dtype=np.int64) - size
-    copied = _held_against(whole, RangeHashes(data)(begin, begin + size), docs)
+    hashes = RangeHashes(data)
+    copied = _held_against(whole, hashes(begin, begin + size), docs)
     yield from _ranges(docs[copied], text_keys[copied], place[copied].astype(np.int64), place[copied].astype(np.int64) + size[copied])
     docs, text_keys, place, size, begin = (x[~copied] for x in (docs, text_keys, place, size, begin))
     if not len(docs):
@@ -313,7 +361,7 @@ def _match_batch(index: SuffixLevels, whole: SuffixLevels, rows: list[dict], num
     stretch = np.repeat(np.arange(len(size)), count)
     offset = np.arange(len(stretch)) - np.repeat(np.cumsum(count) - count, count)
     at = begin[stretch] + offset
-    repeated = _held_against(index, RangeHashes(data)(at, at + LENGTH), docs[stretch])
+    repeated = _held_against(index, hashes(at, at + LENGTH), docs[stretch])
     # One range for each run of repeated strings in a stretch.
     head, tail = _runs(repeated)
     breaks = np.flatnonzero(np.diff(stretch)) + 1
@@ -341,33 +389,45 @@ def _ranges(docs: np.ndarray, text_keys: np.ndarray, starts: np.ndarray, ends: n
         return
     order = np.lexsort((starts, text_keys, docs))
     docs, text_keys, starts, ends = docs[order], text_keys[order], starts[order], ends[order]
-    edges = np.append(np.flatnonzero((np.diff(docs, prepend=docs[0] - 1) != 0) | (np.diff(text_keys, prepend=text_keys[0]) != 0)), len(docs)).tolist()
-    packed = [[x[a:b].astype(np.int32).tobytes() for a, b in zip(edges, edges[1:])] for x in (starts, ends)]
-    yield pa.RecordBatch.from_arrays([pa.array(docs[edges[:-1]]), pa.array(text_keys[edges[:-1]]), *(pa.array(x, pa.binary()) for x in packed)], schema=_FOUND)
+    edges = np.append(np.flatnonzero((np.diff(docs, prepend=docs[0] - 1) != 0) | (np.diff(text_keys, prepend=text_keys[0]) != 0)), len(docs))
+    packed = [_binary(x.astype(np.int32), edges * 4) for x in (starts, ends)]
+    yield pa.RecordBatch.from_arrays([pa.array(docs[edges[:-1]]), pa.array(text_keys[edges[:-1]]), *packed], schema=_FOUND)
+
+
+def _binary(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """A column of the parts of ``data`` between byte ``bounds``."""
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+
+
+def _places(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of a column of packed places, and how many each row has."""
+    column = column.cast(pa.large_binary())
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(column.buffers()[2], np.uint8)[bounds[0] : bounds[-1]].view(np.int32), np.diff(bounds) // 4
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Merges the ranges of each text and takes them out."""
-    for batch in batches:
+    for batch in slices(batches):
         data, bounds = text_bytes(batch.column("text"))
-        out = {"doc_id": batch.column("doc_id"), "n_bytes": np.diff(bounds), "n_removed": [], "n_spans": [], "kept": []}
-        for k, found in enumerate(batch.column("found").to_pylist()):
-            text = data[bounds[k] : bounds[k + 1]]
-            if found:
-                starts = np.concatenate([np.frombuffer(f["starts"], np.int32) for f in found])
-                ends = np.concatenate([np.frombuffer(f["ends"], np.int32) for f in found])
-                depth = np.zeros(len(text) + 1, dtype=np.int64)
-                np.add.at(depth, starts, 1)
-                np.add.at(depth, ends, -1)
-                gone = np.cumsum(depth[:-1]) > 0
-                out["n_spans"].append(len(_runs(gone)[0]))
-                out["n_removed"].append(int(gone.sum()))
-                text = text[~gone]
-            else:
-                out["n_spans"].append(0)
-                out["n_removed"].append(0)
-            out["kept"].append(text.tobytes())
-        yield pa.RecordBatch.from_pydict(out, pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())]))
+        depth = np.zeros(len(data) + 1, dtype=np.int32)
+        found = batch.column("found")
+        ranges = found.flatten()
+        if len(ranges):
+            row = np.repeat(np.arange(len(found)), found.value_lengths().fill_null(0).to_numpy())
+            for column, step in zip(ranges.flatten(), (1, -1)):
+                places, count = _places(column)
+                np.add.at(depth, places + bounds[np.repeat(row, count)], step)
+        gone = np.cumsum(depth[:-1], dtype=np.int32) > 0
+        # A run also begins where a text does.
+        begins = gone.copy()
+        begins[1:] &= ~gone[:-1]
+        first = bounds[:-1][np.diff(bounds) > 0]
+        begins[first] = gone[first]
+        removed, spans = (np.concatenate([[0], np.cumsum(x)])[bounds] for x in (gone, begins))
+        columns = [np.diff(bounds), np.diff(removed), np.diff(spans)]
+        kept = _binary(data[~gone], bounds - removed)
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, columns), kept], names=["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
 
 def remove_repeats(documents: DataFrame) -> DataFrame:
@@ -385,14 +445,18 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     counted = texts.select("text").mapInArrow(_count_anchors, "part int, anchors binary")
     shared = counted.repartition(tasks, "part").sortWithinPartitions("part").mapInArrow(_mark_shared, "part int, bits binary")
     size = 1 << (TABLE_BITS - GROUP_BITS - 3)
-    marked = {r["part"]: bytes(r["bits"]) for r in shared.collect()}
+    marked = {r["part"]: bytes(r["bits"]) for r in stored(shared, "shared-anchors").collect()}
     table = spark.sparkContext.broadcast(b"".join(marked.get(k, bytes(size)) for k in range(1 << GROUP_BITS)))
     limits = np.unique(documents.approxQuantile("doc_id", [k / BATCHES for k in range(1, BATCHES)], 0.01))
     packed = "share long, batch long, n long, n_bytes long, docs binary, text_keys binary, starts binary, sizes binary, data binary"
-    sent = texts.mapInArrow(_send_stretches(table, tasks * SHARES, limits), packed)
-    found = sent.repartition(tasks, "share").sortWithinPartitions("share", "batch").mapInArrow(_match, "doc_id long, text_key int, starts binary, ends binary")
+
+    def found_by(scan: int) -> DataFrame:
+        sent = texts.mapInArrow(_send_stretches(table, tasks * SHARES, limits, scan), packed)
+        dealt = sent.repartition(tasks, "share").sortWithinPartitions("share", "batch")
+        return stored(dealt.mapInArrow(_match, "doc_id long, text_key int, starts binary, ends binary"), "repeated-ranges")
+
+    found = functools.reduce(DataFrame.unionByName, [found_by(scan) for scan in range(SCANS)])
     ranges = found.groupBy(F.col("doc_id").alias("found_id"), F.col("text_key").alias("found_key")).agg(F.collect_list(F.struct("starts", "ends")).alias("found"))
-    ranges = stored(ranges, "repeated-ranges")
     same = (F.coalesce("doc_id", F.lit(int(NO_ID))) == F.col("found_id")) & (F.col("text_key") == F.col("found_key"))
     return texts.join(ranges, same, "left").select("doc_id", "text", "found").mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 

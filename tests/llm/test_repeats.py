@@ -1,6 +1,7 @@
 """Repeated strings are removed exactly as by looking up every 50-byte string."""
 
 import random
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -67,3 +68,20 @@ def test_fingerprints_with_equal_first_bits_are_told_apart():
         assert np.array_equal(order, np.lexsort((docs, prints)))
         found = prints[order]
         assert np.array_equal(first, np.searchsorted(found, found))
+
+
+def test_stretches_of_a_task_share_packets_and_each_is_sent_by_one_scan(monkeypatch):
+    monkeypatch.setattr(repeats, "PIECE_BYTES", 2000)
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("abcdefgh ", k=900)) for _ in range(40)]
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(40), "text_key": pa.array(range(40), pa.int32()), "text": texts})
+    table = SimpleNamespace(value=b"\xff" * (1 << (repeats.TABLE_BITS - 3)))
+    strings = []
+    for scan in range(repeats.SCANS):
+        rows = [row for sent in repeats._send_stretches(table, 3, np.array([20]), scan)(iter([batch])) for row in sent.to_pylist()]
+        assert len(rows) == len({(row["share"], row["batch"]) for row in rows}) == 6
+        docs, starts, sizes = (repeats._unpack(rows, name, kind, "n") for name, kind in (("docs", np.int64), ("starts", np.int32), ("sizes", np.int32)))
+        data = repeats._unpack(rows, "data", np.uint8, "n_bytes").tobytes().decode()
+        assert data == "".join(texts[d][s : s + n] for d, s, n in zip(docs, starts, sizes))
+        strings += [(d, s + i) for d, s, n in zip(docs.tolist(), starts.tolist(), sizes.tolist()) for i in range(n - 49)]
+    assert sorted(strings) == [(d, i) for d in range(40) for i in range(851)]
