@@ -2,9 +2,11 @@
 
 History files may arrive in any order and a file may arrive twice. The
 streams here keep no watermark: an old issue can be reopened by a new entry
-at any time, so per-issue state must never expire. State is one small row
-per key (issue, rule or project-day); on large inputs use the RocksDB state
-store provider.
+at any time, so per-issue state must never expire. Where only the latest row
+of an issue or rule counts, the written table is that state: each micro-batch
+adds its own latest rows, and executors hold nothing between batches. Daily
+counts and ingested history need all entries seen so far, which Spark keeps in
+its state store; on large inputs use the RocksDB provider for these.
 
 Micro-batches are added with ``foreachBatch`` to tables that merge their
 older batches (``levels.py``); adding a batch again after a failure changes
@@ -74,6 +76,16 @@ def _start(df: DataFrame, checkpoint: str, write, output_mode: str, available_no
     return writer.start()
 
 
+def _start_stateless(rows: DataFrame, checkpoint: str, write, available_now: bool) -> StreamingQuery:
+    """Starts a stream whose table is its only state.
+
+    Spark can't continue a checkpoint with a state store without that state. Earlier versions left
+    such checkpoints, so this one has a folder within: the files are then read once more, which
+    changes nothing in a table of latest rows.
+    """
+    return _start(rows, os.path.join(checkpoint, "stateless"), write, "append", available_now)
+
+
 def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
     """All micro-batch folders of a sink table; empty before the first batch."""
     with_batch = schemas.T.StructType(schema.fields + [schemas.T.StructField("batch_id", schemas.T.LongType())])
@@ -86,8 +98,7 @@ def _read_batches(spark: SparkSession, folder: str, schema) -> DataFrame:
 
 
 # -- latest entry per issue ------------------------------------------------------------
-def latest_stream(history: DataFrame) -> DataFrame:
-    """Each issue's latest entry as a streaming aggregate (emits changed issues)."""
+def _latest_of_issues(history: DataFrame) -> DataFrame:
     return latest_entries(history, RESOLUTION_COLUMNS)
 
 
@@ -105,7 +116,7 @@ def stream_latest_resolution(
     again later (same checkpoint) to take in new files.
     """
     history = read_history_stream(spark, source, max_files_per_trigger)
-    query = _start(latest_stream(history), checkpoint, _batch_writer(snapshot, latest_stream), "update", available_now)
+    query = _start_stateless(history, checkpoint, _batch_writer(snapshot, _latest_of_issues, _latest_of_issues), available_now)
     if available_now:
         _run(query)
     return query
@@ -113,7 +124,7 @@ def stream_latest_resolution(
 
 def read_latest_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
     """The current latest entry per issue from the snapshot's batch folders."""
-    return latest_entries(read_batches(spark, snapshot, schemas.RESOLUTIONS), RESOLUTION_COLUMNS)
+    return _latest_of_issues(read_batches(spark, snapshot, schemas.RESOLUTIONS))
 
 
 # -- issues awaiting a response ----------------------------------------------------------------
@@ -128,12 +139,12 @@ def stream_awaiting_response(
     """Maintains a table of awaiting issues: an insert when an issue's latest entry
     awaits a response, a delete (tombstone) when a later entry does not."""
     history = read_history_stream(spark, source, max_files_per_trigger)
-    changes = latest_entries(
-        history, ["status_id", "res_id", "ts", "user_id", "comment", "current_query_status", "response_requested"]
-    )
 
     def flag(batch: DataFrame) -> DataFrame:
-        return batch.select(
+        changes = latest_entries(
+            batch, ["status_id", "res_id", "ts", "user_id", "comment", "current_query_status", "response_requested"]
+        )
+        return changes.select(
             "status_id",
             "res_id",
             "ts",
@@ -142,7 +153,7 @@ def stream_awaiting_response(
             awaiting_flag(F.col("current_query_status"), F.col("response_requested")).alias("awaiting"),
         )
 
-    query = _start(changes, checkpoint, _batch_writer(table, _latest_changes, flag), "update", available_now)
+    query = _start_stateless(history, checkpoint, _batch_writer(table, _latest_changes, flag), available_now)
     if available_now:
         _run(query)
     return query
@@ -263,10 +274,11 @@ def stream_send_log_state(
 ) -> StreamingQuery:
     """Folds the send log, read as a stream, into last run and last send per rule."""
     log = spark.readStream.schema(schemas.SEND_LOG).parquet(stream_path(source))
-    state = log.groupBy("project_id", "kind", "rule_id").agg(
-        F.max("as_of").alias("last_as_of"), F.max("sent").alias("sent")
-    )
-    query = _start(state, checkpoint, _batch_writer(folder, _latest_sends), "update", available_now)
+
+    def sends(batch: DataFrame) -> DataFrame:
+        return _latest_sends(batch.withColumnRenamed("as_of", "last_as_of"))
+
+    query = _start_stateless(log, checkpoint, _batch_writer(folder, _latest_sends, sends), available_now)
     if available_now:
         _run(query)
     return query

@@ -104,6 +104,14 @@ def test_recipients_of_a_long_text_are_split(spark, scratch):
     assert sum(map(os.path.getsize, files)) < 20 * len(long)
 
 
+def test_no_task_makes_all_copies_of_a_text(spark):
+    bodies = spark.createDataFrame([(1, 0, "long", 1000), (1, 1, "short", 1), (2, 0, None, 1), (2, 1, "other", 7)], "project_id long, rule_id int, body string, shares long")
+    got = msg.text_copies(bodies, 300)
+    expected = bodies.selectExpr("project_id", "rule_id", "body", "explode(sequence(0L, shares - 1)) AS share")
+    assert _rows(got) == _rows(expected)
+    assert got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 200
+
+
 def test_a_stored_outbox_is_read_in_small_shares(spark, scratch):
     finished, as_of = runs.RunFolders(scratch), "2026-07-01 12:30:45"
     people = spark.range(400).selectExpr("1L AS project_id", "'group' AS kind", "0 AS rule_id", "concat('user', id) AS username", "concat('user', id, '@example.org') AS recipient")

@@ -74,6 +74,29 @@ def test_latest_snapshot_equals_batch_across_restart(spark, scratch, landing):
     )
 
 
+def test_latest_rows_are_kept_in_tables_only(spark, scratch, landing):
+    log = os.path.join(scratch, "log")
+    _write_files(spark, log, {"a": [(dt.datetime(2024, 3, 1, 8, 0, 5), 1, "owner", -1, dt.datetime(2024, 3, 1, 8, 0))]}, schemas.SEND_LOG)
+    streams = {hist.stream_latest_resolution: landing, hist.stream_awaiting_response: landing, hist.stream_send_log_state: log}
+    for stream, source in streams.items():
+        folder = os.path.join(scratch, stream.__name__)
+        query = stream(spark, source, f"{folder}/table", f"{folder}/checkpoint")
+        assert query.lastProgress["numInputRows"] > 0
+        assert not query.lastProgress["stateOperators"]  # their rows would stay in the executors' memory
+
+
+def test_a_checkpoint_with_a_state_store_can_be_followed(spark, scratch, landing):
+    snapshot, ckpt = os.path.join(scratch, "snap"), os.path.join(scratch, "ckpt")
+    counts = hist.read_history_stream(spark, landing).groupBy("status_id").count()
+    writer = counts.writeStream.outputMode("update").option("checkpointLocation", ckpt)
+    writer.foreachBatch(lambda batch, _: batch.collect()).trigger(availableNow=True).start().awaitTermination()
+    _write_files(spark, landing, {"part-later": LATER})
+    hist.stream_latest_resolution(spark, landing, snapshot, ckpt)
+    everything = spark.createDataFrame(handmade.RESOLUTIONS + LATER, schemas.RESOLUTIONS)
+    cols = schemas.RESOLUTION_COLUMNS
+    assert _key_rows(hist.read_latest_snapshot(spark, snapshot), *cols) == _key_rows(iss.latest_resolution(everything), *cols)
+
+
 def test_awaiting_set_gains_and_loses_issues(spark, scratch, landing):
     t = handmade.tables(spark)
     table, ckpt = os.path.join(scratch, "awaiting"), os.path.join(scratch, "ckpt")
